@@ -158,6 +158,11 @@ def require_feed_columns(feed: DataFrame, fields: Sequence[FieldSpec]) -> None:
 def reconcile_feed_files(feed_files: DataFrame, feed: DataFrame) -> DataFrame:
     """Announced files against landed lines: missing, unannounced, match or mismatch."""
     landed = feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("landed_rows"))
+    return reconcile_landed_counts(feed_files, landed)
+
+
+def reconcile_landed_counts(feed_files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Announced files against (source_file, landed_rows) counts, one row per announcement."""
     announced = feed_files.select("file_id", "source_file", "declared_rows")
     unannounced = landed.join(announced.select("source_file").distinct(), "source_file", "left_anti")
     rows = announced.join(landed, "source_file", "left").unionByName(
