@@ -252,7 +252,7 @@ TABLE_ORDER: tuple[str, ...] = (
 )
 
 
-def _derived_columns(spec: DimensionSpec) -> dict:
+def derived_columns(spec: DimensionSpec) -> dict:
     if spec.name == "customer_dim":
         return {"full_name": F.concat_ws(" ", F.col("first_name"), F.col("last_name"))}
     return {}
@@ -260,7 +260,7 @@ def _derived_columns(spec: DimensionSpec) -> dict:
 
 def build_dimension_table(clean: DataFrame, spec: DimensionSpec) -> KeyedTable:
     """One attribute dimension over all clean lines, keyed densely and repeatably."""
-    return build_dimension(clean, spec.key, spec.attrs, spec.columns, _derived_columns(spec))
+    return build_dimension(clean, spec.key, spec.attrs, spec.columns, derived_columns(spec))
 
 
 def build_dimensions(clean: DataFrame) -> dict[str, KeyedTable]:
