@@ -75,3 +75,11 @@ def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     deduped = drop_duplicate_rows(common.normalized(spark, folder))
     filled = fill_missing_timestamps(fill_missing_strings(deduped), SENTINEL_TIMESTAMP)
     return audit_imputation(filled, ORDER_MEASURE_RULES, ("profit_per_order", "profit_ratio"))
+
+
+def conflicting_customer_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return A.conflicting_customer_attributes(common.clean(spark, folder))
+
+
+def conflicting_product_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return A.conflicting_product_attributes(common.clean(spark, folder))

@@ -203,3 +203,29 @@ def quarantine_reason(normalized: DataFrame, raw_quantity: str = "raw_quantity")
         .when(bad_quantity, "bad_quantity")
         .when(F.col("product_id").isNull(), "no_product")
     )
+
+
+def conflicting_customer_attributes(clean: DataFrame) -> DataFrame:
+    """Customer IDs whose clean lines disagree on name or segment (NULL IDs form one group)."""
+    return (
+        clean.groupBy("customer_id")
+        .agg(
+            F.count_distinct(F.struct("first_name", "last_name", "customer_segment")).alias("variants"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+        .where(F.col("variants") > 1)
+    )
+
+
+def conflicting_product_attributes(clean: DataFrame) -> DataFrame:
+    """Each variant (name, category, status) of product IDs seen with two or more variants."""
+    variant = ["product_id", "product_name", "category_id", "category_name", "product_status"]
+    per_variant = clean.groupBy(*variant).agg(F.count(F.lit(1)).alias("lines"))
+    conflicted = (
+        per_variant.groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("variants"))
+        .where(F.col("variants") > 1)
+    )
+    return per_variant.join(conflicted, per_variant["product_id"].eqNullSafe(conflicted["product_id"]), "left_semi").select(
+        *variant, "lines"
+    )
