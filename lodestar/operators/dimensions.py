@@ -60,6 +60,35 @@ def distinct_members(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
     return df.select(*attrs).distinct()
 
 
+def distinct_members_of_many(df: DataFrame, attr_lists: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """Distinct members of several dimensions from one scan and one aggregate.
+
+    A grouping-sets aggregate computes every dimension's distinct tuples in a single
+    pass (partial aggregation first, so frequent tuples collapse map-side); the result is
+    materialised once and each dimension reads its own grouping back.
+    """
+    from lodestar.session import materialize
+
+    columns = list(dict.fromkeys(c for attrs in attr_lists for c in attrs))
+    sets = ", ".join("(" + ", ".join(f"`{c}`" for c in attrs) + ")" for attrs in attr_lists)
+    view = f"__members_{abs(hash(tuple(columns))) % 10**8}"
+    df.select(*columns).createOrReplaceTempView(view)
+    spark = df.sparkSession
+    cols = ", ".join(f"`{c}`" for c in columns)
+    members = materialize(
+        spark.sql(f"SELECT {cols}, grouping_id() AS __set FROM {view} GROUP BY GROUPING SETS ({sets})")
+    )
+    spark.catalog.dropTempView(view)
+    out = []
+    for attrs in attr_lists:
+        gid = 0
+        for i, c in enumerate(reversed(columns)):
+            if c not in attrs:
+                gid |= 1 << i
+        out.append(members.where(F.col("__set") == gid).select(*attrs))
+    return out
+
+
 def build_dimension(
     lines: DataFrame,
     key: str,
@@ -67,13 +96,17 @@ def build_dimension(
     columns: Sequence[str] | None = None,
     derived: dict[str, Column] | None = None,
     partitions: int | None = None,
+    members: DataFrame | None = None,
 ) -> KeyedTable:
     """Distinct members of ``attrs`` keyed 1..N ascending by ``attrs`` (NULLs first).
 
     ``derived`` adds columns computed from the member attributes (not part of its
-    identity); ``columns`` gives the output order (key first by default).
+    identity); ``columns`` gives the output order (key first by default).  ``members``
+    passes precomputed distinct tuples.
     """
-    keyed = assign_dense_keys(distinct_members(lines, attrs), key, list(attrs), partitions)
+    if members is None:
+        members = distinct_members(lines, attrs)
+    keyed = assign_dense_keys(members, key, list(attrs), partitions)
     df = keyed.df
     if derived:
         df = df.withColumns(derived)

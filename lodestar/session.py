@@ -36,14 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used where a result feeds several outputs (so it is computed once) or where later
     steps must see exactly the same rows as earlier ones (sampled range bounds,
-    monotonically increasing ids).  Lost executors recompute nothing upstream.
+    monotonically increasing ids).  One job writes the rows; later scans read only the
+    columns they use, and lost executors recompute nothing upstream.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
