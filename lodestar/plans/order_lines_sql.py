@@ -77,6 +77,11 @@ def _double(e: str) -> str:
     return f"CASE WHEN regexp_matches({e}, '{NUMBER_PATTERN}') AND isfinite({d}) THEN {_round5(d)} END"
 
 
+def timestamp_sql(e: str) -> str:
+    """DuckDB form of the feed timestamp rule."""
+    return _timestamp(e)
+
+
 def _timestamp(e: str) -> str:
     g = [f"regexp_extract({e}, '{_TS}', {i})" for i in range(1, 6)]
     text = f"lpad({g[0]}, 2, '0') || '/' || lpad({g[1]}, 2, '0') || '/' || {g[2]} || ' ' || lpad({g[3]}, 2, '0') || ':' || lpad({g[4]}, 2, '0')"
