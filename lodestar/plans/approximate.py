@@ -9,7 +9,7 @@ from lodestar.operators.sketches import heavy_hitter_candidates
 from lodestar.plans.reports import dated_lines, month_of
 
 
-def approx_distinct_customers_by_market_month(current: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_customers_by_market_month(current: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per market and order month."""
     return (
         dated_lines(current)
