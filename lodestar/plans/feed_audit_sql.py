@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed-quality reports, compared with the jobs in tests."""
+"""Independent SQL (DuckDB dialect) for the feed-quality reports, compared with the jobs in tests."""
 
 from __future__ import annotations
 

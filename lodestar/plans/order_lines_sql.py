@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order-line cleaning and star members.
+"""Independent SQL (DuckDB dialect) for the order-line cleaning and star members.
 
 An independent statement of what the Spark jobs compute, for tests that compare both
 over the same tables registered as views under their names (order_feed, ...).

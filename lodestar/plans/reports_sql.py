@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports over current lines.
+"""Independent SQL (DuckDB dialect) for the reports over current lines.
 
 Each statement restates a report of ``lodestar.plans.reports`` independently, over the
 tables registered as views under their names; tests compare both.

@@ -23,7 +23,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_independent_sql(spark, data_dir, folder, name):
     d = os.path.join(data_dir, folder)
     job, sql = CASES[name]
     assert_same(job(spark, d), duck(d), sql)
