@@ -10,6 +10,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Frames that materialize returned, with the folder each one reads.
+_MATERIALIZED: dict[int, tuple[DataFrame, str]] = {}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
@@ -46,7 +49,21 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _MATERIALIZED[id(stored)] = (stored, path)
+    return stored
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a frame that ``materialize`` returned in this process.
+
+    For intermediates that nothing will read again.  Any other frame is left alone.
+    """
+    path = _MATERIALIZED.pop(id(df), (None, None))[1]
+    if path:
+        jvm = df.sparkSession.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
