@@ -59,7 +59,7 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.min("natural").alias("low"), F.max("natural").alias("high"), F.sum("size").alias("bytes")
     )
     moved = cut.where((F.col("low") < F.col("high")) & (F.col("bytes") <= TOLERANCE * target)).select("copy", "low")
-    sharded = placed.join(moved, "copy", "left").withColumn("shard", F.coalesce("low", "natural"))
+    sharded = placed.join(F.broadcast(moved), "copy", "left").withColumn("shard", F.coalesce("low", "natural"))
     sharded = materialize(sharded.select("doc_id", "size", "text_crc32", "shard", "rank"))
     first = sharded.groupBy("shard").agg(F.min("rank").alias("first"))
     return sharded.join(F.broadcast(first), "shard").select(
