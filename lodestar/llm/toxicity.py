@@ -246,7 +246,11 @@ class ToxicityModel:
     offset: float
 
     def score(self, texts: list[str | None], decoder: Decoder) -> np.ndarray:
-        evidence = np.array([self.weights[stems].sum() for stems in _batch_counts(texts, decoder)])
+        weights = np.append(self.weights, 0.0)  # place -1: a stem longer than its word
+        evidence = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            stems = stem_buckets(_codes(decoder.restore(text or "")))
+            evidence[i] = weights[np.unique(stems[weights[stems] > 0])].sum()
         return 1.0 / (1.0 + np.exp(-np.clip(evidence + self.offset, -40, 40)))
 
 
