@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.graph import component_labels
 from lodestar.session import materialize
 
+_SALTS = 32
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"(?is)<link\b[^>]*?\brel\s*=\s*[\"']?canonical\b[^>]*>"
@@ -70,8 +71,12 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     hosts = urls.select("host").distinct().select("host", F.explode(ends).alias("rule_host"))
     fitting = hosts.join(known, "rule_host").groupBy("host").agg(F.collect_list("r").alias("candidates"))
     best = F.array_max(F.filter("candidates", lambda r: F.col("path").startswith(r["rule_path"])))
+    # A host may hold a third of all pages: deal its rows to several tasks.
+    salt = F.pmod(F.xxhash64(*urls.columns), F.lit(_SALTS)).alias("__salt")
+    fitting = fitting.select("*", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).cast("long").alias("__salt"))
     return (
-        urls.join(fitting, "host", "left")
+        urls.select("*", salt)
+        .join(fitting, ["host", "__salt"], "left")
         .withColumn("best", best)
         .select(*urls.columns, F.col("best.rule").alias("rule"), F.col("best.rule_action").alias("action"))
     )
