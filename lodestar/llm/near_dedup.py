@@ -246,7 +246,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rows = rows.withColumn("component", F.coalesce("component", "class"))
     first = rows.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("first"))
     discard(regions)
-    rows = rows.join(first, "component", "left")
+    # Stored, so that the join deals a component's rows to several tasks where they are many.
+    rows = rows.join(materialize(first), "component", "left")
     component = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("first"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))

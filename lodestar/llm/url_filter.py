@@ -73,7 +73,7 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     best = F.array_max(F.filter("candidates", lambda r: F.col("path").startswith(r["rule_path"])))
     # A host may hold a third of all pages: deal its rows to several tasks.
     salt = F.pmod(F.xxhash64(*urls.columns), F.lit(_SALTS)).alias("__salt")
-    fitting = fitting.select("*", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).cast("long").alias("__salt"))
+    fitting = fitting.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long"))).alias("__salt"))
     return (
         urls.select("*", salt)
         .join(fitting, ["host", "__salt"], "left")
