@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.shingles import mixed
+from lodestar.llm.shingles import mixed, values
 
 SEED_WORDS = 5
 LEAST_TILE = 3
@@ -177,7 +177,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
             for batch in batches:
                 found = [
                     (i, k, covered, tiles)
-                    for i, text in enumerate(batch["text"].to_pylist())
+                    for i, text in enumerate(values(batch["text"]))
                     for k, covered, tiles in block.matches(text, coverage)
                 ]
                 columns = [
@@ -201,8 +201,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = batch["text"].to_pylist()
-                yield batch.filter(pa.array([next(shared.value.matches(t, coverage), None) is None for t in texts], pa.bool_()))
+                kept = [next(shared.value.matches(t, coverage), None) is None for t in values(batch["text"])]
+                yield batch.filter(pa.array(kept, pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
     return docs

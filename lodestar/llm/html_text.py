@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lodestar.llm.shingles import values
+
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
@@ -195,7 +197,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(source) for source in batch["html"].to_pylist()]
+            texts = [main_text(source) for source in values(batch["html"])]
             columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.shingles import shingle_set, whole_groups
+from lodestar.llm.shingles import shingle_set, values, whole_groups
 from lodestar.operators.graph import component_labels
 from lodestar.session import discard, materialize
 
@@ -59,7 +59,7 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, classes, signatures = [], [], []
-            for text in batch["text"].cast(pa.binary()).to_pylist():
+            for text in values(batch["text"].cast(pa.binary())):
                 shingles = shingle_set(text, width)
                 sizes.append(len(shingles))
                 if len(shingles):

@@ -18,13 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.llm.shingles import values
 from lodestar.session import materialize
 
 # How byte-level BPE splits a text into words before merging.
 WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_BATCH_TOKENS = 4_000_000
+_BATCH_TOKENS = 1_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -47,7 +48,7 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], end_id: int = 0) -> DataF
         for batch in batches:
             rows: list[tuple] = []
             held = 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), values(batch["text"]), strict=True):
                 ids = encoding.encode_ordinary(text) if text else []
                 ids.append(end_id)
                 rows.append((doc_id, part, before, len(ids), np.array(ids, "<u4").tobytes()))

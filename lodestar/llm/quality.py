@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.labelled import held_out, training_texts
+from lodestar.llm.shingles import values
 
 STATISTICS = (
     "log_bytes",
@@ -184,7 +185,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [document_statistics(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
+            rows = [document_statistics(t) for t in values(batch["text"].cast(pa.binary()))]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch["label"]], ["x", "label"])
 
     table = training_texts(docs, labels, "quality").mapInArrow(measured, "x array<double>, label int").toArrow()
@@ -193,7 +194,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
-    rows = [document_statistics(t) for t in texts.cast(pa.binary()).to_pylist()]
+    rows = [document_statistics(t) for t in values(texts.cast(pa.binary()))]
     return model.score(np.array(rows).reshape(-1, len(STATISTICS)))
 
 

@@ -1,4 +1,4 @@
-"""Word shingles of a text as sorted 64-bit hashes, and grouping of Arrow rows by key."""
+"""Word shingles of a text as sorted 64-bit hashes, and reading of Arrow rows in bounded steps."""
 
 from __future__ import annotations
 
@@ -36,6 +36,12 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     return np.unique(shingles)
 
 
+def values(column: pa.Array) -> Iterator:
+    """The column's values as Python objects, a few rows at a time, as texts can be long."""
+    for start in range(0, len(column), 128):
+        yield from column.slice(start, 128).to_pylist()
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Join sorted batches so that no group of equal keys is split between two tables."""
     held: pa.Table | None = None

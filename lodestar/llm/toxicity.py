@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.labelled import held_out, training_texts
+from lodestar.llm.shingles import values
 
 BUCKETS = 1 << 18  # size of the hashed count tables; bounds what is sent to every task
 ORDER = 4
@@ -206,7 +207,7 @@ class Decoder:
         return " ".join(changed.get(w, w) for w in text.split()) if changed else text
 
 
-def _batch_counts(texts: list[str | None], decoder: Decoder | None) -> Iterator[np.ndarray]:
+def _batch_counts(texts: Iterator[str | None], decoder: Decoder) -> Iterator[np.ndarray]:
     """Distinct hashed stems of each text, after restoring it."""
     for text in texts:
         stems = np.unique(stem_buckets(_codes(decoder.restore(text or ""))))
@@ -228,7 +229,7 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch["text"].to_pylist():
+            for text in values(batch["text"]):
                 if text:
                     np.add.at(total, np.concatenate(ngram_buckets(_codes(text))), 1)
         used = np.flatnonzero(total)
@@ -245,10 +246,10 @@ class ToxicityModel:
     weights: np.ndarray
     offset: float
 
-    def score(self, texts: list[str | None], decoder: Decoder) -> np.ndarray:
+    def score(self, texts: pa.Array, decoder: Decoder) -> np.ndarray:
         weights = np.append(self.weights, 0.0)  # place -1: a stem longer than its word
         evidence = np.zeros(len(texts))
-        for i, text in enumerate(texts):
+        for i, text in enumerate(values(texts)):
             stems = stem_buckets(_codes(decoder.restore(text or "")))
             evidence[i] = weights[np.unique(stems[weights[stems] > 0])].sum()
         return 1.0 / (1.0 + np.exp(-np.clip(evidence + self.offset, -40, 40)))
@@ -292,8 +293,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, stems: int = 512) -
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder, total = Decoder(letters), np.zeros((2, BUCKETS + 1), np.int64)
         for batch in batches:
-            texts, toxic = batch["text"].to_pylist(), batch["label"].to_pylist()
-            for found, label in zip(_batch_counts(texts, decoder), toxic, strict=True):
+            stems = _batch_counts(values(batch["text"]), decoder)
+            for found, label in zip(stems, batch["label"].to_pylist(), strict=True):
                 total[label, found] += 1
                 total[label, BUCKETS] += 1
         used = np.flatnonzero(total.any(0))
@@ -313,7 +314,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, stems: int = 512) -
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(letters)
         for batch in batches:
-            hits = [place[found] for found in _batch_counts(batch["text"].to_pylist(), decoder)]
+            hits = [place[found] for found in _batch_counts(values(batch["text"]), decoder)]
             column = pa.array([h[h >= 0] for h in hits], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([column, batch["label"]], ["stems", "label"])
 
@@ -333,7 +334,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(model.letters)
         for batch in batches:
-            score = model.score(batch["text"].to_pylist(), decoder)
+            score = model.score(batch["text"], decoder)
             columns = [batch["doc_id"], batch["held_out"], pa.array(score), pa.array((score >= threshold).astype("i4"))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "score", "predicted"])
 
