@@ -36,7 +36,10 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# The fraction of a number without exponent.  An int drops it as text, because casts round 1.99... to 2.
+FRACTION = r"[.][0-9]*\z"
 
 # Leading "M/d/yyyy H:mm" text of a feed timestamp (1-2 digits except the year);
 # anything after it (seconds, zone names) is ignored.
@@ -73,7 +76,7 @@ def standardize_text_sql(e: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> st
 def parse_int_sql(e: str) -> str:
     return (
         f"try_cast(CASE WHEN {e} RLIKE {sql_string(NUMBER_PATTERN)} "
-        f"THEN try_cast({e} AS DECIMAL(38,18)) END AS INT)"
+        f"THEN try_cast(regexp_replace({e}, {sql_string(FRACTION)}, '.0') AS DECIMAL(38,18)) END AS INT)"
     )
 
 
@@ -129,7 +132,8 @@ def parse_int(text: Column | str) -> Column:
     """
     if isinstance(text, str):
         return F.expr(parse_int_sql(sql_name(text)))
-    return _number(text, "decimal(38,18)").try_cast("int")
+    cut = F.regexp_replace(text, FRACTION, ".0")
+    return F.when(text.rlike(NUMBER_PATTERN), cut.try_cast("decimal(38,18)")).try_cast("int")
 
 
 def parse_double(text: Column | str, scale: int = 5) -> Column:

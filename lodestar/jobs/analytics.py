@@ -12,8 +12,9 @@ from lodestar.plans import sampling as S
 from lodestar.session import materialize, scratch_path
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(common.current(spark, folder))
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The columns of the current lines that a job uses more than once, stored."""
+    return materialize(common.current(spark, folder).select(*columns))
 
 
 def approx_distinct_customers_by_market_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,19 +26,19 @@ def approx_shipping_delay_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
-    return AP.approx_heavy_hitter_products(_current(spark, folder))
+    return AP.approx_heavy_hitter_products(_current(spark, folder, "product_id", "quantity"))
 
 
 def product_copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return B.product_copurchase_pairs(_current(spark, folder))
+    return B.product_copurchase_pairs(_current(spark, folder, "order_id", "product_id"))
 
 
 def product_affinity_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return B.product_affinity_rank(_current(spark, folder))
+    return B.product_affinity_rank(_current(spark, folder, "order_id", "product_id"))
 
 
 def customer_address_components(spark: SparkSession, folder: str) -> DataFrame:
-    return B.customer_address_components(_current(spark, folder))
+    return B.customer_address_components(_current(spark, folder, "customer_id", "street_wh", "city_wh", "zipcode_wh"))
 
 
 def stratified_line_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,16 +46,16 @@ def stratified_line_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return M.late_delivery_classifier(_current(spark, folder), scratch_path(spark, "late-model"))
+    return M.late_delivery_classifier(_current(spark, folder, *M.USED, "is_late"), scratch_path(spark, "late-model"))
 
 
 def shipping_days_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    return M.shipping_days_regressor(_current(spark, folder), scratch_path(spark, "days-model"))
+    return M.shipping_days_regressor(_current(spark, folder, *M.USED, "actual_shipping_days"), scratch_path(spark, "days-model"))
 
 
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return M.customer_rfm_segments(_current(spark, folder))
+    return M.customer_rfm_segments(_current(spark, folder, "customer_id", "order_id", "order_date", "sales"))
 
 
 def weekly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return M.weekly_sales_forecast(_current(spark, folder))
+    return M.weekly_sales_forecast(_current(spark, folder, "department_name", "order_date", "sales"))

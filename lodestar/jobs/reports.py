@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions import standardize_text
+from lodestar.functions.parsing import null_missing_tokens, trim_spaces
 from lodestar.jobs import common
 from lodestar.operators.cleaning import STRING_SENTINEL_SOURCES
 from lodestar.plans import reports as R
@@ -131,7 +131,7 @@ def order_status_by_market(spark: SparkSession, folder: str) -> DataFrame:
     versioned = normalize_order_fields(feed, common.fields(spark, folder), keep=(*VERSION_COLUMNS, "order_status"))
     latest = latest_versions(versioned, "order_item_id", VERSION_COLUMNS)
     picked = latest.select(
-        "market", standardize_text(F.col("order_status")).alias("order_status")
+        "market", null_missing_tokens(trim_spaces(F.col("order_status"))).alias("order_status")
     )
     market = F.coalesce(
         F.when(~F.col("market").isin(*STRING_SENTINEL_SOURCES), F.col("market")), F.lit("-1")

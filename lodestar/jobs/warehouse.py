@@ -34,8 +34,9 @@ def impute_order_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    clean = materialize(common.clean(spark, folder))
-    return ol.build_dimension_table(clean, ol.DIMENSION_BY_NAME[name]).df
+    """Members need no copies removed first, so only the dimension's own columns are read."""
+    lines = ol.finish_clean_lines(common.normalized(spark, folder))
+    return ol.build_dimension_table(lines, ol.DIMENSION_BY_NAME[name]).df
 
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,12 +63,6 @@ def delivery_dim(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension(spark, folder, "delivery_dim")
 
 
-def date_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar dimension (its span is a parameter, not data)."""
-    del folder
-    return ol.date_dim(spark, ol.CALENDAR_START, ol.CALENDAR_END)
-
-
 def star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The nine tables of one run over the whole feed."""
     clean = materialize(common.clean(spark, folder))

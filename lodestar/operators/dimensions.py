@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.keys import KeyedTable, assign_dense_keys
 
-# Dimensions up to this many rows are broadcast to the lookup; larger ones are joined
-# with a shuffle (and AQE's skew-join split for hot keys).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def date_dim(spark: SparkSession, start: str = "2010-01-01", end: str = "2025-12-31") -> DataFrame:
     """One row per calendar day from ``start`` to ``end`` inclusive.
 
@@ -60,35 +55,6 @@ def distinct_members(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
     return df.select(*attrs).distinct()
 
 
-def distinct_members_of_many(df: DataFrame, attr_lists: Sequence[Sequence[str]]) -> list[DataFrame]:
-    """Distinct members of several dimensions from one scan and one aggregate.
-
-    A grouping-sets aggregate computes every dimension's distinct tuples in a single
-    pass (partial aggregation first, so frequent tuples collapse map-side); the result is
-    materialised once and each dimension reads its own grouping back.
-    """
-    from lodestar.session import materialize
-
-    columns = list(dict.fromkeys(c for attrs in attr_lists for c in attrs))
-    sets = ", ".join("(" + ", ".join(f"`{c}`" for c in attrs) + ")" for attrs in attr_lists)
-    view = f"__members_{abs(hash(tuple(columns))) % 10**8}"
-    df.select(*columns).createOrReplaceTempView(view)
-    spark = df.sparkSession
-    cols = ", ".join(f"`{c}`" for c in columns)
-    members = materialize(
-        spark.sql(f"SELECT {cols}, grouping_id() AS __set FROM {view} GROUP BY GROUPING SETS ({sets})")
-    )
-    spark.catalog.dropTempView(view)
-    out = []
-    for attrs in attr_lists:
-        gid = 0
-        for i, c in enumerate(reversed(columns)):
-            if c not in attrs:
-                gid |= 1 << i
-        out.append(members.where(F.col("__set") == gid).select(*attrs))
-    return out
-
-
 def build_dimension(
     lines: DataFrame,
     key: str,
@@ -96,17 +62,13 @@ def build_dimension(
     columns: Sequence[str] | None = None,
     derived: dict[str, Column] | None = None,
     partitions: int | None = None,
-    members: DataFrame | None = None,
 ) -> KeyedTable:
     """Distinct members of ``attrs`` keyed 1..N ascending by ``attrs`` (NULLs first).
 
     ``derived`` adds columns computed from the member attributes (not part of its
-    identity); ``columns`` gives the output order (key first by default).  ``members``
-    passes precomputed distinct tuples.
+    identity); ``columns`` gives the output order (key first by default).
     """
-    if members is None:
-        members = distinct_members(lines, attrs)
-    keyed = assign_dense_keys(members, key, list(attrs), partitions)
+    keyed = assign_dense_keys(distinct_members(lines, attrs), key, list(attrs), partitions)
     df = keyed.df
     if derived:
         df = df.withColumns(derived)
@@ -116,19 +78,17 @@ def build_dimension(
 
 
 def lookup_key(
-    lines: DataFrame,
-    dim: KeyedTable,
-    key: str,
-    attrs: Sequence[str],
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    lines: DataFrame, dim: KeyedTable, key: str, attrs: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
     """Left-join ``lines`` to a dimension on all ``attrs`` to fetch its key.
 
-    Plain equality: a NULL attribute matches nothing and gives a NULL key.  The dimension
-    is unique on ``attrs``, so the row count never changes.  It is broadcast only when its
-    measured row count is within ``broadcast_max_rows``.
+    Plain equality by default: a NULL attribute matches nothing and gives a NULL key.  With
+    ``null_safe`` NULL equals NULL, so every line finds its member.  The dimension is unique on
+    ``attrs``, so the row count never changes.  Spark picks the join from the measured size of
+    the dimension and splits products or places that hold many lines.
     """
-    right = dim.df.select(key, *attrs)
-    if dim.rows <= broadcast_max_rows:
-        right = F.broadcast(right)
-    return lines.join(right, list(attrs), "left")
+    if not null_safe:
+        return lines.join(dim.df.select(key, *attrs), list(attrs), "left")
+    right = dim.df.select(key, *[F.col(c).alias(f"__{c}") for c in attrs])
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in attrs]
+    return lines.join(right, same, "left").select(*lines.columns, key)

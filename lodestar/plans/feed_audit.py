@@ -103,14 +103,15 @@ def unparseable_timestamp_report(feed: DataFrame, columns: dict[str, str]) -> Da
 
 def late_arriving_lines(normalized_with_landing: DataFrame, days: int = 30) -> DataFrame:
     """Per landed file: lines extracted more than ``days`` x 24 h after their order date."""
-    lag_seconds = F.unix_seconds(F.col("extracted_at").cast("timestamp")) - F.unix_seconds(F.col("order_date"))
+    lag = F.unix_micros(F.col("extracted_at").cast("timestamp")) - F.unix_micros(F.col("order_date"))
+    day = 86_400_000_000
     return (
         normalized_with_landing.where(F.col("order_date").isNotNull())
-        .where(lag_seconds > days * 86400)
+        .where(lag > days * day)
         .groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("late_rows"),
-            F.max(F.floor(lag_seconds / 86400)).cast("int").alias("max_lag_days"),
+            F.max(F.floor(lag / day)).cast("int").alias("max_lag_days"),
         )
     )
 

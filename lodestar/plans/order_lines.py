@@ -28,7 +28,6 @@ from lodestar.operators.dimensions import (
     KeyedTable,
     build_dimension,
     date_dim,
-    distinct_members_of_many,
     lookup_date_key,
     lookup_key,
 )
@@ -259,21 +258,14 @@ def derived_columns(spec: DimensionSpec) -> dict:
     return {}
 
 
-def build_dimension_table(
-    clean: DataFrame, spec: DimensionSpec, members: DataFrame | None = None
-) -> KeyedTable:
+def build_dimension_table(clean: DataFrame, spec: DimensionSpec) -> KeyedTable:
     """One attribute dimension over all clean lines, keyed densely and repeatably."""
-    return build_dimension(
-        clean, spec.key, spec.attrs, spec.columns, derived_columns(spec), members=members
-    )
+    return build_dimension(clean, spec.key, spec.attrs, spec.columns, derived_columns(spec))
 
 
 def build_dimensions(clean: DataFrame) -> dict[str, KeyedTable]:
-    """All six attribute dimensions; their members come from one grouping-sets pass."""
-    members = distinct_members_of_many(clean, [spec.attrs for spec in DIMENSIONS])
-    return {
-        spec.name: build_dimension_table(clean, spec, m) for spec, m in zip(DIMENSIONS, members)
-    }
+    """All six attribute dimensions; each reads only its own columns of the stored lines."""
+    return {spec.name: build_dimension_table(clean, spec) for spec in DIMENSIONS}
 
 
 def keyed_lines(clean: DataFrame, dims: dict[str, KeyedTable]) -> DataFrame:

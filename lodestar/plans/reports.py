@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 from lodestar.plans.order_lines import CALENDAR_END, CALENDAR_START, SENTINEL_TIMESTAMP
 
 
+# Amounts below this are summed as decimals.
+EXACT_LIMIT = 1e27
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a 5-decimal measure (decimal sum, returned as double)."""
+    """Order-independent sum of a 5-decimal measure (decimal sum, returned as double).
+
+    Amounts too large for an exact decimal are added as doubles instead.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast("decimal(38,5)")).cast("double")
+    fits = F.abs(col) < EXACT_LIMIT
+    exact = F.sum(F.when(fits, col).cast("decimal(33,5)")).cast("double")
+    beyond = F.sum(F.when(~fits, col.cast("double")))
+    return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
 
 
 def decimal_sum(c: Column | str) -> Column:
