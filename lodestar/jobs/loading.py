@@ -1,60 +1,53 @@
-"""Loading jobs: resume a stopped load, and add new files to an existing star."""
+"""Loading jobs: resume a stopped load, and add new files to a stored star.
+
+Each job keeps its tables under ``target``, which a later call continues from; without one it
+works in a fresh folder under the shared checkpoint root.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodestar.jobs import common
 from lodestar.plans import loading as L
-from lodestar.plans.order_lines import CLEAN_COLUMN_NAMES, build_star
-from lodestar.session import materialize, scratch_path
+from lodestar.session import scratch_path
 from lodestar.sources.tables import read_table
 
 
-def resume_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+def resume_feed_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the announced files that have no successful load, exactly once each.
 
-    The given load log is first copied to a writable location under the shared
-    checkpoint root, which then receives this run's 'ok' entries.
+    Clean lines go to ``<target>/clean_lines``.  The load log continues in ``<target>/load_log``,
+    which starts as a copy of the given one.
     """
-    log_path = scratch_path(spark, "load-log")
-    given = read_table(spark, folder, "load_log")
-    given.write.parquet(log_path)
-    run_id = given.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
+    target = target or scratch_path(spark, "feed-load")
+    log_path = f"{target}/load_log"
+    try:
+        spark.read.parquet(log_path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        read_table(spark, folder, "load_log").write.mode("overwrite").parquet(log_path)
     return L.resume_feed_load(
         spark,
         common.feed(spark, folder),
         common.fields(spark, folder),
         read_table(spark, folder, "feed_files"),
         log_path,
-        scratch_path(spark, "clean-lines"),
-        int(run_id),
+        f"{target}/clean_lines",
     )
 
 
-def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the star from already-loaded files, then add the pending files incrementally.
+def incremental_star_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the star of the files loaded so far, then add the pending files to it.
 
-    Returns per table: rows before, rows added by the new files, rows after.
+    Returns per table: rows before, rows added by the pending files, rows after.
     """
+    target = target or scratch_path(spark, "star")
     feed = common.feed(spark, folder)
     fields = common.fields(spark, folder)
     files = read_table(spark, folder, "feed_files")
-    log = read_table(spark, folder, "load_log")
-    pending = L.pending_files(files, log, feed)
-    loaded = files.join(pending.select("file_id"), "file_id", "left_anti")
-    old_lines = materialize(L.clean_file_lines(feed, fields, loaded).select(*CLEAN_COLUMN_NAMES))
-    new_lines = materialize(L.clean_file_lines(feed, fields, pending).select(*CLEAN_COLUMN_NAMES))
-    before = build_star(old_lines)
-    dims, facts = L.incremental_star_load(before, new_lines)
-    rows = []
-    for name in dims:
-        b = before[name].count()
-        rows.append((name, b, dims[name].count() - b))
-    for name in facts:
-        rows.append((name, before[name].count(), facts[name].count()))
-    return spark.createDataFrame(
-        [(t, b, a, b + a) for t, b, a in rows],
-        "table_name string, rows_before bigint, rows_added bigint, rows_after bigint",
-    )
+    pending = L.pending_files(files, read_table(spark, folder, "load_log"), feed).select("source_file")
+    L.extend_star(feed.join(pending, "source_file", "left_anti"), fields, target, batch=0)
+    return L.extend_star(feed.join(pending, "source_file", "left_semi"), fields, target, batch=1)
