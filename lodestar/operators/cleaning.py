@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from lodestar.functions import (
@@ -131,6 +132,13 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 128-bit digest (16 bytes) of all columns; rows equal in every column share it."""
+    # Adding zero turns -0.0 into 0.0, which count as equal.
+    parts = [f"{sql_name(c)} + 0.0D AS {sql_name(c)}" if t == "double" else sql_name(c) for c, t in df.dtypes]
+    return F.expr(f"unhex(md5(to_json(struct({', '.join(parts)}))))")
+
+
 # Values that count as missing text once fields are standardised (case-sensitive).
 STRING_SENTINEL_SOURCES: tuple[str, ...] = ("", "null", "NaN")
 

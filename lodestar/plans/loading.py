@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions import sql_name
-from lodestar.operators.cleaning import FieldSpec, drop_duplicate_rows
+from lodestar.operators.cleaning import FieldSpec, drop_duplicate_rows, row_digest
 from lodestar.operators.dimensions import date_dim, distinct_members
 from lodestar.operators.keys import KeyedTable, assign_dense_keys
 from lodestar.plans.order_lines import (
@@ -154,11 +153,7 @@ def resume_feed_load(
 def digested_lines(feed: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame:
     """Distinct normalized lines with a 128-bit digest of all their columns."""
     lines = drop_duplicate_rows(normalize_order_fields(feed, fields))
-    # Adding zero turns -0.0 into 0.0, which count as equal.
-    parts = [
-        f"{sql_name(c)} + 0.0D AS {sql_name(c)}" if t == "double" else sql_name(c) for c, t in lines.dtypes
-    ]
-    return lines.withColumn("digest", F.expr(f"unhex(md5(to_json(struct({', '.join(parts)}))))"))
+    return lines.withColumn("digest", row_digest(lines))
 
 
 def extend_dimension(existing: DataFrame | None, lines: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, int]:

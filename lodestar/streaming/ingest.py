@@ -9,6 +9,8 @@ overwrites its own partition, so each row lands exactly once.
 stores the versions that beat everything stored by batches before ``N``.  The current
 view is the latest version per line over the whole log, so the outcome does not depend
 on how rows were split into batches, and an older version never replaces a newer one.
+The log is split into blocks of neighbouring line ids, and a batch reads only the blocks
+of its own lines: ids ascend over time, so most of the history stays untouched.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.functions import sql_name
-from lodestar.operators.cleaning import FieldSpec
+from lodestar.operators.cleaning import FieldSpec, row_digest
 from lodestar.operators.versions import latest_versions
 from lodestar.plans.order_lines import (
     CLEAN_COLUMN_NAMES,
@@ -30,18 +32,20 @@ from lodestar.plans.order_lines import (
     finish_current_lines,
     normalize_order_fields,
 )
+from lodestar.session import discard, materialize
 
 BATCH = "batch_id"
+BLOCK = "line_block"
 KEY = "order_item_id"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Overwrite exactly this batch's partition (idempotent on replay)."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, *split_by: str) -> None:
+    """Overwrite exactly this batch's partitions (idempotent on replay)."""
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(BATCH, *split_by)
         .parquet(path)
     )
 
@@ -79,12 +83,12 @@ def stream_clean_order_lines(
     """Ingest raw rows into the clean-lines table, de-duplicating across micro-batches.
 
     Normalized rows equal in all columns are dropped by Spark's stateful de-duplication
-    (state checkpointed with the query), so a copy arriving in a later batch is not
-    added again; each batch is then finished (sentinels, imputation, profit fill) and
+    (state checkpointed with the query, 16 bytes a row), so a copy arriving in a later batch
+    is not added again; each batch is then finished (sentinels, imputation, profit fill) and
     written to its own partition.
     """
     normalized = normalize_order_fields(stream, fields)
-    deduped = normalized.dropDuplicates(list(CLEAN_COLUMN_NAMES))
+    deduped = normalized.withColumn("digest", row_digest(normalized)).dropDuplicates(["digest"]).drop("digest")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(finish_clean_lines(batch), target, batch_id)
@@ -95,23 +99,27 @@ def stream_clean_order_lines(
 
 
 class LineStore:
-    """Latest version of every order line, stored as a per-batch log under ``path``."""
+    """Latest version of every order line, stored as a per-batch log under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``block_size`` is the number of line ids per block; ids are ints, so the number of
+    blocks has a fixed bound.  A store keeps the block size it was made with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, block_size: int = 1_000_000):
         self.spark = spark
         self.path = path
+        self.block_size = block_size
 
-    def log(self) -> DataFrame | None:
-        return _read_batches(self.spark, self.path)
-
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """Latest stored version per line, over batches before ``before`` (all if None)."""
-        log = self.log()
+    def latest(self, before: int | None = None, blocks: Sequence[int] | None = None) -> DataFrame | None:
+        """Latest stored version per line, over batches before ``before`` and the given blocks."""
+        log = _read_batches(self.spark, self.path)
         if log is None:
             return None
         if before is not None:
             log = log.where(F.col(BATCH) < before)
-        return latest_versions(log.drop(BATCH), KEY, VERSION_COLUMNS)
+        if blocks is not None:
+            log = log.where(F.col(BLOCK).isin(list(blocks)))
+        return latest_versions(log.drop(BATCH, BLOCK), KEY, VERSION_COLUMNS)
 
     def apply(self, versioned_batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         """Store the batch's versions that beat earlier batches; return (winners, replaced).
@@ -119,28 +127,33 @@ class LineStore:
         ``replaced`` holds the earlier stored versions of the winners' lines, so callers
         can retract their contributions.
         """
-        picks = latest_versions(versioned_batch, KEY, VERSION_COLUMNS)
-        prior = self.latest(before=batch_id)
-        others = [c for c in picks.columns if c != KEY and c not in VERSION_COLUMNS]
-        version = F.expr(f"struct({', '.join(sql_name(c) for c in [*VERSION_COLUMNS, *others])})")
-        if prior is None:
-            winners, replaced = picks, None
-        else:
+        picks = materialize(
+            latest_versions(versioned_batch, KEY, VERSION_COLUMNS).withColumn(
+                BLOCK, F.floor(F.col(KEY) / self.block_size).cast("int")
+            )
+        )
+        blocks = [r[0] for r in picks.select(BLOCK).distinct().collect()]
+        prior = self.latest(before=batch_id, blocks=blocks)
+        winners, replaced = picks, None
+        if prior is not None:
+            others = [c for c in picks.columns if c not in (KEY, BLOCK, *VERSION_COLUMNS)]
+            version = F.expr(f"struct({', '.join(sql_name(c) for c in [*VERSION_COLUMNS, *others])})")
             touched = prior.join(picks.select(KEY), KEY, "left_semi")
-            stored = touched.select(KEY, version.alias("__stored"))
             winners = (
                 picks.withColumn("__new", version)
-                .join(stored, KEY, "left")
+                .join(touched.select(KEY, version.alias("__stored")), KEY, "left")
                 .where(F.col("__stored").isNull() | (F.col("__new") > F.col("__stored")))
                 .select(*picks.columns)
             )
-            replaced = touched.join(winners.select(KEY), KEY, "left_semi")
-        _write_batch(winners, self.path, batch_id)
-        return self._stored(batch_id), replaced
-
-    def _stored(self, batch_id: int) -> DataFrame:
-        log = self.log()
-        return log.where(F.col(BATCH) == batch_id).drop(BATCH)
+        _write_batch(winners, self.path, batch_id, BLOCK)
+        discard(picks)
+        log = _read_batches(self.spark, self.path)
+        if log is None:  # no line has arrived yet
+            return winners.limit(0).drop(BLOCK), None
+        stored = log.where((F.col(BATCH) == batch_id) & F.col(BLOCK).isin(blocks)).drop(BATCH, BLOCK)
+        if prior is not None:
+            replaced = prior.join(stored.select(KEY), KEY, "left_semi")
+        return stored, replaced
 
     def current(self) -> DataFrame | None:
         latest = self.latest()
@@ -175,46 +188,41 @@ def stream_upsert_lines(
     return writer.start()
 
 
-def windowed_updates(
-    store: LineStore,
-    updates_path: str,
-    group_of: Callable[[DataFrame], DataFrame],
-    aggregate: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
+def record_changes(
+    changes_path: str, measures_of: Callable[[DataFrame], DataFrame], keys: Sequence[str]
 ) -> Callable[[DataFrame, DataFrame | None, int], None]:
-    """A batch callback that re-aggregates every group a batch touched and logs it.
+    """A batch callback that logs how much a batch changes each group's totals.
 
-    ``group_of`` maps cleaned lines to rows carrying the group ``keys`` (dropping lines
-    that belong to no group); ``aggregate`` maps such rows to one row per group.  Groups
-    touched by new versions or by the versions they replaced are recomputed from the
-    store's current lines and written as that batch's updates, so late and re-sent lines
-    update earlier windows.
+    ``measures_of`` maps cleaned lines to the group ``keys`` and numeric columns that add up
+    (lines that belong to no group drop out).  New versions count, the versions they replace
+    are taken off again, so late and re-sent lines update earlier windows at the cost of the
+    batch alone.
     """
 
     def on_batch(winners: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
-        touched = group_of(winners).select(*keys)
+        rows = measures_of(winners)
+        names = [c for c in rows.columns if c not in keys]
         if replaced is not None:
-            touched = touched.unionByName(group_of(replaced).select(*keys))
-        touched = touched.distinct()
-        current = store.current()
-        grouped = group_of(current)
-        fresh = aggregate(grouped.join(touched, list(keys), "left_semi"))
-        # A group whose last line moved away is emitted with zero lines.
-        emptied = touched.join(fresh.select(*keys), list(keys), "left_anti")
-        zeros = emptied.select(*keys, *[F.lit(0).cast(f.dataType).alias(f.name) for f in fresh.schema.fields if f.name not in keys])
-        _write_batch(fresh.unionByName(zeros), updates_path, batch_id)
+            rows = rows.unionByName(measures_of(replaced).select(*keys, *[(-F.col(n)).alias(n) for n in names]))
+        _write_batch(_add_up(rows, keys), changes_path, batch_id)
 
     return on_batch
 
 
-def latest_updates(spark: SparkSession, updates_path: str, keys: Sequence[str]) -> DataFrame | None:
-    """The last emitted row of every group (groups whose lines all moved away drop out)."""
-    log = _read_batches(spark, updates_path)
-    if log is None:
-        return None
-    cols = [c for c in log.columns if c not in keys and c != BATCH]
-    last = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("u"))
-    return last.select(*keys, *[F.col(f"u.{c}").alias(c) for c in cols]).where(F.col("lines") > 0)
+def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
+
+def group_totals(spark: SparkSession, changes_path: str, keys: Sequence[str]) -> DataFrame | None:
+    """Every group's totals over all logged changes; None before the first batch."""
+    log = _read_batches(spark, changes_path)
+    return None if log is None else _add_up(log.drop(BATCH), keys)
+
+
+def clean_lines(spark: SparkSession, target: str) -> DataFrame | None:
+    """The lines that ``stream_clean_order_lines`` wrote; None before the first batch."""
+    log = _read_batches(spark, target)
+    return None if log is None else log.select(*CLEAN_COLUMN_NAMES)
 
 
 def stream_file_line_counts(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
