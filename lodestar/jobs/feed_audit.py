@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions import standardize_text
 from lodestar.jobs import common
 from lodestar.operators.cleaning import drop_duplicate_rows, fill_missing_strings, fill_missing_timestamps
 from lodestar.operators.imputation import ORDER_MEASURE_RULES
 from lodestar.plans import feed_audit as A
 from lodestar.plans.imputation_audit import imputation_audit as audit_imputation
 from lodestar.plans.order_lines import SENTINEL_TIMESTAMP, VERSION_COLUMNS, normalize_order_fields
+from lodestar.session import scratch_path
 from lodestar.sources.tables import read_table
 
 
@@ -51,22 +51,15 @@ def reconcile_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return A.reconcile_feed_files(read_table(spark, folder, "feed_files"), common.feed(spark, folder))
 
 
-def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed rows that cannot become valid facts, with the first failing reason."""
-    fields = common.fields(spark, folder)
-    quantity_header = next(f.raw_header for f in fields if f.clean_name == "quantity")
-    item_header = next(f.raw_header for f in fields if f.clean_name == "order_item_id")
-    feed = common.feed(spark, folder).withColumns(
-        {
-            "raw_quantity": standardize_text(F.col(f"`{quantity_header}`")),
-            "order_item_id_raw": F.trim(F.col(f"`{item_header}`"), F.lit(" ")),
-        }
-    )
-    lines = normalize_order_fields(feed, fields, keep=("source_file", "order_item_id_raw", "raw_quantity"))
-    return (
-        lines.withColumn("reason", A.quarantine_reason(lines))
-        .where(F.col("reason").isNotNull())
-        .select("source_file", "order_item_id_raw", "reason")
+def quarantine_invalid_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Feed rows that cannot become valid facts, with the first failing reason.
+
+    They are stored in ``<target>/quarantine`` and the cleaned rest in ``<target>/clean_lines``;
+    without a target, in a fresh folder under the shared checkpoint root.
+    """
+    target = target or scratch_path(spark, "checked-feed")
+    return A.split_invalid_lines(
+        common.feed(spark, folder), common.fields(spark, folder), f"{target}/quarantine", f"{target}/clean_lines"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.graph import connected_components, pagerank
+from lodestar.session import materialize
 
 
 def order_products(current: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def product_copurchase_pairs(current: DataFrame) -> DataFrame:
 
 def product_affinity_rank(current: DataFrame) -> DataFrame:
     """PageRank of products over the co-purchase graph, with each product's degree."""
-    pairs = product_copurchase_pairs(current)
+    pairs = materialize(product_copurchase_pairs(current))
     nodes = current.where(F.col("product_id").isNotNull()).select(F.col("product_id").alias("id")).distinct()
     edges = pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"), F.col("orders").cast("double").alias("weight"))
     ranks = pagerank(nodes, edges)

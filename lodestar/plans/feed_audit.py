@@ -21,7 +21,9 @@ from lodestar.functions import (
     standardize_text,
     trim_spaces,
 )
-from lodestar.operators.cleaning import FieldSpec
+from lodestar.operators.cleaning import FieldSpec, drop_duplicate_rows
+from lodestar.plans.order_lines import CLEAN_COLUMN_NAMES, finish_clean_lines, normalize_order_fields
+from lodestar.session import discard, materialize
 
 
 def feed_field_profile(feed: DataFrame, skip: Sequence[str] = ("extracted_at", "received_at")) -> DataFrame:
@@ -34,6 +36,11 @@ def feed_field_profile(feed: DataFrame, skip: Sequence[str] = ("extracted_at", "
     pairs = ", ".join(f"{sql_string(c)}, CAST({sql_name(c)} AS STRING)" for c in cols)
     long = feed.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A weightless row per column keeps the columns of an empty feed in the profile.
+    every_column = feed.sparkSession.createDataFrame(
+        [(c, None, 0) for c in cols], "column_name string, value string, n bigint"
+    )
+    per_value = per_value.unionByName(every_column)
     v = F.col("value")
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
@@ -194,9 +201,10 @@ def quarantine_reason(normalized: DataFrame, raw_quantity: str = "raw_quantity")
     present but not a number or negative once read, no product id.
     """
     text = F.col(raw_quantity)
-    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,18)"))
-    # Read as the int rule does (truncated toward zero): negative means at most -1.
-    bad_quantity = text.isNotNull() & (number.isNull() | (number <= -1))
+    # Read as the int rule does (truncated toward zero): negative means at most -1.  Numbers
+    # too large for a decimal are compared as doubles.
+    negative = F.coalesce(text.try_cast("decimal(38,18)") <= -1, text.try_cast("double") <= -1)
+    bad_quantity = text.isNotNull() & (~text.rlike(NUMBER_PATTERN) | negative)
     return (
         F.when(F.col("order_id").isNull(), "no_order_id")
         .when(F.col("order_item_id").isNull(), "no_item_id")
@@ -206,6 +214,37 @@ def quarantine_reason(normalized: DataFrame, raw_quantity: str = "raw_quantity")
     )
 
 
+def checked_lines(feed: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame:
+    """Normalized lines (copies included) with source_file, order_item_id_raw and reason.
+
+    ``reason`` is the first failing check of ``quarantine_reason``, NULL for a valid line.
+    """
+    headers = {f.clean_name: F.col(sql_name(f.raw_header)) for f in fields}
+    raw = {
+        "raw_quantity": standardize_text(headers["quantity"]),
+        "order_item_id_raw": trim_spaces(headers["order_item_id"]),
+    }
+    lines = normalize_order_fields(feed.withColumns(raw), fields, keep=("source_file", *raw))
+    return lines.withColumn("reason", quarantine_reason(lines)).drop("raw_quantity")
+
+
+def split_invalid_lines(
+    feed: DataFrame, fields: Sequence[FieldSpec], quarantine_path: str, clean_path: str
+) -> DataFrame:
+    """Set invalid lines aside in ``quarantine_path`` and clean the rest into ``clean_path``.
+
+    Both tables are replaced.  Returns the quarantined lines: source_file, order_item_id_raw
+    and reason.
+    """
+    checked = materialize(checked_lines(feed, fields))
+    invalid = checked.where(F.col("reason").isNotNull()).select("source_file", "order_item_id_raw", "reason")
+    invalid.write.mode("overwrite").parquet(quarantine_path)
+    valid = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMN_NAMES)
+    finish_clean_lines(drop_duplicate_rows(valid)).write.mode("overwrite").parquet(clean_path)
+    discard(checked)
+    return feed.sparkSession.read.schema(invalid.schema).parquet(quarantine_path)
+
+
 def conflicting_customer_attributes(clean: DataFrame) -> DataFrame:
     """Customer IDs whose clean lines disagree on name or segment (NULL IDs form one group)."""
     return (
