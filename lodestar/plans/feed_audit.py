@@ -21,7 +21,7 @@ from lodestar.functions import (
     standardize_text,
     trim_spaces,
 )
-from lodestar.operators.cleaning import FieldSpec, drop_duplicate_rows
+from lodestar.operators.cleaning import FieldSpec, drop_duplicate_rows, row_digest
 from lodestar.plans.order_lines import CLEAN_COLUMN_NAMES, finish_clean_lines, normalize_order_fields
 from lodestar.session import discard, materialize
 
@@ -59,17 +59,18 @@ def duplicate_line_report(
 ) -> DataFrame:
     """Per raw line key seen more than once: rows, exact copies and distinct versions.
 
-    Three stacked aggregates (full rows, rows without landing metadata, then keys), each
-    partially aggregated, so a key repeated very often is reduced before every shuffle.
+    Rows are compared by digest, so the shuffles carry no wide rows.  Three stacked aggregates
+    (rows, rows without landing metadata, then keys) run partially first, so a key repeated
+    very often is reduced before every shuffle.
     """
-    k = trim_spaces(F.col(key)).alias("order_item_id_raw")
-    content = [c for c in feed.columns if c not in landing_columns]
-    full = (
-        feed.where(F.col(key).isNotNull())
-        .groupBy(k, *[F.col(sql_name(c)) for c in feed.columns])
-        .agg(F.count(F.lit(1)).alias("n"))
+    content = feed.select(*[sql_name(c) for c in feed.columns if c not in landing_columns])
+    digests = feed.where(F.col(key).isNotNull()).select(
+        trim_spaces(F.col(key)).alias("order_item_id_raw"),
+        row_digest(feed).alias("row"),
+        row_digest(content).alias("content"),
     )
-    versions = full.groupBy("order_item_id_raw", *[sql_name(c) for c in content]).agg(
+    full = digests.groupBy("order_item_id_raw", "content", "row").agg(F.count(F.lit(1)).alias("n"))
+    versions = full.groupBy("order_item_id_raw", "content").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("full_rows")
     )
     return (

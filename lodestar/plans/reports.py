@@ -9,7 +9,7 @@ Windows run only over already-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodestar.plans.order_lines import CALENDAR_END, CALENDAR_START, SENTINEL_TIMESTAMP
@@ -19,24 +19,22 @@ from lodestar.plans.order_lines import CALENDAR_END, CALENDAR_START, SENTINEL_TI
 EXACT_LIMIT = 1e27
 
 
-def exact_sum(c: Column | str) -> Column:
+def exact_sum(c: Column | str, window: WindowSpec | None = None) -> Column:
     """Order-independent sum of a 5-decimal measure (decimal sum, returned as double).
 
-    Amounts too large for an exact decimal are added as doubles instead.
+    Amounts too large for an exact decimal are added as doubles instead.  With a ``window``
+    the sum runs over it.
     """
     col = F.col(c) if isinstance(c, str) else c
     fits = F.abs(col) < EXACT_LIMIT
-    exact = F.sum(F.when(fits, col).cast("decimal(33,5)")).cast("double")
+    exact = F.sum(F.when(fits, col).cast("decimal(33,5)"))
     beyond = F.sum(F.when(~fits, col.cast("double")))
+    if window is not None:
+        exact, beyond = exact.over(window), beyond.over(window)
+    exact = exact.cast("double")
     return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
 
 
-def decimal_sum(c: Column | str) -> Column:
-    """Exact decimal sum kept as decimal (for running totals and ratios)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast("decimal(38,5)"))
-
-
 def ratio(num: Column, den: Column) -> Column:
     """num / den as double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -116,10 +114,10 @@ def top_products_by_category(current: DataFrame, top: int = 3) -> DataFrame:
     (ties by the smallest name).
     """
     per_name = current.groupBy("category_name", "product_id", "product_name").agg(
-        F.count(F.lit(1)).alias("n"), decimal_sum("sales").alias("s")
+        F.count(F.lit(1)).alias("n"), exact_sum("sales").alias("s")
     )
     per_product = per_name.groupBy("category_name", "product_id").agg(
-        F.sum("s").cast("double").alias("sales"),
+        exact_sum("s").alias("sales"),
         F.min_by("product_name", F.struct(-F.col("n"), F.col("product_name"))).alias("product_name"),
     )
     w = Window.partitionBy("category_name").orderBy(
@@ -138,7 +136,7 @@ def segment_revenue(current: DataFrame) -> DataFrame:
         F.countDistinct("customer_id").alias("customers"),
         F.countDistinct("order_id").alias("orders"),
         exact_sum("sales").alias("sales"),
-        ratio(decimal_sum("sales"), F.countDistinct("order_id")).alias("avg_order_value"),
+        ratio(exact_sum("sales"), F.countDistinct("order_id")).alias("avg_order_value"),
     )
 
 
@@ -147,7 +145,7 @@ def profit_margin_by_category(current: DataFrame) -> DataFrame:
     return current.groupBy("category_id", "category_name").agg(
         exact_sum("sales").alias("sales"),
         exact_sum("profit_per_order").alias("profit"),
-        ratio(decimal_sum("profit_per_order"), decimal_sum("sales")).alias("margin"),
+        ratio(exact_sum("profit_per_order"), exact_sum("sales")).alias("margin"),
     )
 
 
@@ -163,7 +161,7 @@ def weekday_sales_profile(current: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             exact_sum("sales").alias("sales"),
-            ratio(decimal_sum("sales"), F.count(F.lit(1))).alias("avg_line_sales"),
+            ratio(exact_sum("sales"), F.count(F.lit(1))).alias("avg_line_sales"),
         )
     )
 
@@ -174,16 +172,14 @@ PAYMENT_TYPES = ("DEBIT", "TRANSFER", "PAYMENT", "CASH")
 def payment_type_sales_pivot(current: DataFrame) -> DataFrame:
     """Sales per market with one column per payment type, the rest, and the total."""
     pt = F.col("payment_type")
-    sales = F.col("sales").cast("decimal(38,5)")
-    zero = F.lit(0).cast("decimal(38,5)")
 
     def part(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, sales)), zero).cast("double")
+        return F.coalesce(exact_sum(F.when(cond, F.col("sales"))), F.lit(0.0))
 
     return current.groupBy("market").agg(
         *[part(pt == p).alias(p.lower()) for p in PAYMENT_TYPES],
         part(~pt.isin(*PAYMENT_TYPES) | pt.isNull()).alias("other"),
-        F.coalesce(F.sum(sales), zero).cast("double").alias("total"),
+        part(F.lit(True)).alias("total"),
     )
 
 
@@ -259,10 +255,10 @@ def loss_making_orders(current: DataFrame) -> DataFrame:
             F.min("market").alias("market"),
             F.count(F.lit(1)).alias("lines"),
             exact_sum("sales").alias("sales"),
-            decimal_sum("profit_per_order").alias("p"),
+            exact_sum("profit_per_order").alias("p"),
         )
         .where(F.col("p") < 0)
-        .select("order_id", "customer_id", "market", "lines", "sales", F.col("p").cast("double").alias("profit"))
+        .select("order_id", "customer_id", "market", "lines", "sales", F.col("p").alias("profit"))
     )
 
 
@@ -302,20 +298,20 @@ def sales_cube_segment_mode(current: DataFrame) -> DataFrame:
 
 def country_sales_rank(current: DataFrame) -> DataFrame:
     """Destination countries ranked by sales within each market (dense rank)."""
-    per_country = current.groupBy("market", "shipping_country").agg(decimal_sum("sales").alias("s"))
+    per_country = current.groupBy("market", "shipping_country").agg(exact_sum("sales").alias("s"))
     market = Window.partitionBy("market")
     ranked = Window.partitionBy("market").orderBy(F.col("s").desc())
     return per_country.select(
         "market",
         "shipping_country",
-        F.col("s").cast("double").alias("sales"),
-        ratio(F.col("s"), F.sum("s").over(market)).alias("share"),
+        F.col("s").alias("sales"),
+        ratio(F.col("s"), exact_sum("s", market)).alias("share"),
         F.dense_rank().over(ranked).cast("int").alias("sales_rank"),
     )
 
 
 def _daily_market_sales(current: DataFrame) -> DataFrame:
-    return dated_lines(current).groupBy("market", "order_day").agg(decimal_sum("sales").alias("s"))
+    return dated_lines(current).groupBy("market", "order_day").agg(exact_sum("sales").alias("s"))
 
 
 def daily_running_sales(current: DataFrame) -> DataFrame:
@@ -329,8 +325,8 @@ def daily_running_sales(current: DataFrame) -> DataFrame:
     return daily.select(
         "market",
         "order_day",
-        F.col("s").cast("double").alias("day_sales"),
-        F.sum("s").over(ytd).cast("double").alias("ytd_sales"),
+        F.col("s").alias("day_sales"),
+        exact_sum("s", ytd).alias("ytd_sales"),
     )
 
 
@@ -343,8 +339,8 @@ def sales_7day_moving_average(current: DataFrame) -> DataFrame:
     return daily.select(
         "market",
         "order_day",
-        F.col("s").cast("double").alias("day_sales"),
-        (F.sum("s").over(week).cast("double") / 7.0).alias("avg_7d"),
+        F.col("s").alias("day_sales"),
+        (exact_sum("s", week) / 7.0).alias("avg_7d"),
     )
 
 
@@ -353,7 +349,7 @@ def department_yoy_growth(current: DataFrame) -> DataFrame:
     yearly = (
         dated_lines(current)
         .groupBy("department_name", F.year("order_day").alias("year"))
-        .agg(decimal_sum("sales").alias("s"))
+        .agg(exact_sum("sales").alias("s"))
     )
     prior = yearly.select(
         "department_name", (F.col("year") + 1).alias("year"), F.col("s").alias("p")
@@ -361,8 +357,8 @@ def department_yoy_growth(current: DataFrame) -> DataFrame:
     return yearly.join(prior, ["department_name", "year"], "left").select(
         "department_name",
         F.col("year").cast("int"),
-        F.col("s").cast("double").alias("sales"),
-        F.col("p").cast("double").alias("prior_sales"),
+        F.col("s").alias("sales"),
+        F.col("p").alias("prior_sales"),
         (ratio(F.col("s"), F.col("p")) - 1).alias("growth"),
     )
 
@@ -410,7 +406,7 @@ def basket_size_by_market(current: DataFrame) -> DataFrame:
         orders.alias("orders"),
         ratio(F.count(F.lit(1)), orders).alias("avg_lines"),
         ratio(F.coalesce(F.sum("quantity"), F.lit(0)), orders).alias("avg_units"),
-        ratio(decimal_sum("sales"), orders).alias("avg_sales"),
+        ratio(exact_sum("sales"), orders).alias("avg_sales"),
     )
 
 
@@ -424,7 +420,7 @@ def top_customers_by_profit(current: DataFrame, top: int = 100) -> DataFrame:
         current.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            decimal_sum("profit_per_order").alias("p"),
+            exact_sum("profit_per_order").alias("p"),
             F.countDistinct("order_id").alias("orders"),
             exact_sum("sales").alias("sales"),
         )
@@ -434,7 +430,7 @@ def top_customers_by_profit(current: DataFrame, top: int = 100) -> DataFrame:
     return best.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "customer_id",
-        F.col("p").cast("double").alias("profit"),
+        F.col("p").alias("profit"),
         "orders",
         "sales",
     )

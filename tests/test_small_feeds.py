@@ -127,6 +127,17 @@ def test_order_status_of_the_latest_versions(spark, make_feed):
     assert got == [("Europe", "CLOSED", 2, pytest.approx(2 / 3)), ("Europe", None, 1, pytest.approx(1 / 3))]
 
 
+@pytest.mark.parametrize("report", [
+    reports.top_products_by_category, reports.payment_type_sales_pivot, reports.country_sales_rank,
+    reports.daily_running_sales, reports.sales_7day_moving_average, reports.department_yoy_growth,
+    reports.segment_revenue, reports.profit_margin_by_category, reports.weekday_sales_profile,
+    reports.top_customers_by_profit, reports.loss_making_orders,
+])
+def test_a_huge_amount_reaches_the_report(spark, make_feed, report):
+    folder = make_feed({"order_profit_per_order": "1"}, {"order_item_id": "2", "order_id": "2", "sales": "1e40", "order_profit_per_order": "-1e40"})
+    assert any(abs(v) > 1e38 for r in report(spark, folder).collect() for v in r if isinstance(v, float))
+
+
 def test_refresh_overwrites_one_warehouse_and_repairs_a_stopped_run(spark, make_feed, monkeypatch):
     sink = warehouse.TableSink(path=scratch_path(spark, "warehouse"))
     old = make_feed({}, {"order_item_id": "2", "product_card_id": "6"})
