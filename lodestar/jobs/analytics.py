@@ -41,6 +41,11 @@ def customer_address_components(spark: SparkSession, folder: str) -> DataFrame:
     return B.customer_address_components(_current(spark, folder, "customer_id", "street_wh", "city_wh", "zipcode_wh"))
 
 
+def late_delivery_by_customer_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ("customer_id", "street_wh", "city_wh", "zipcode_wh", "is_late")
+    return B.late_delivery_by_customer_cluster(_current(spark, folder, *columns))
+
+
 def stratified_line_sample(spark: SparkSession, folder: str) -> DataFrame:
     return S.stratified_line_sample(common.current(spark, folder))
 

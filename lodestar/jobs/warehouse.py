@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.jobs import common
 from lodestar.plans import order_lines as ol
+from lodestar.plans.history import attribute_history
 from lodestar.session import materialize
 
 
@@ -75,3 +76,10 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipment_fact(spark: SparkSession, folder: str) -> DataFrame:
     return star(spark, folder)["shipment_fact"]
+
+
+def product_dim_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's name, category and status with the days from and to which they held."""
+    lines = ol.normalize_order_fields(common.feed(spark, folder), common.fields(spark, folder), keep=("extracted_at",))
+    attrs = ("product_name", "category_id", "category_name", "product_status")
+    return attribute_history(lines, "product_id", attrs, "extracted_at")

@@ -92,3 +92,25 @@ def customer_address_components(current: DataFrame) -> DataFrame:
         F.col("component").cast("int").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"),
     )
+
+
+def late_delivery_by_customer_cluster(current: DataFrame) -> DataFrame:
+    """Lines and late lines of each cluster of customers who share addresses.
+
+    Shows households and shared premises that deliveries reach late as a group.  Lines are
+    counted per customer before they meet the clusters.
+    """
+    per_customer = current.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("is_late") == 1).alias("late_lines")
+    )
+    return (
+        customer_address_components(current)
+        .join(per_customer, "customer_id")
+        .groupBy("cluster_id")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("lines").alias("lines"),
+            F.sum("late_lines").alias("late_lines"),
+            (F.sum("late_lines") / F.sum("lines")).alias("late_share"),
+        )
+    )

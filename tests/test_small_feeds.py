@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.jobs import analytics, feed_audit, reports, star
+from lodestar.jobs import warehouse as warehouse_jobs
 from lodestar.plans.feed_audit import MissingFeedColumns
 from lodestar.session import scratch_path
 from lodestar.sources import warehouse
@@ -127,6 +128,33 @@ def test_order_status_of_the_latest_versions(spark, make_feed):
     assert got == [("Europe", "CLOSED", 2, pytest.approx(2 / 3)), ("Europe", None, 1, pytest.approx(1 / 3))]
 
 
+def test_product_history_has_one_period_per_lasting_change(spark, make_feed):
+    names = ["Kite", "Kite", "KITE", "Kite", "Kite II", "Kite II", None]
+    days = [1, 2, 2, 2, 5, 9, 10]
+    folder = make_feed(*[
+        {"product_name": n, "extracted_at": dt.datetime(2018, 2, d), "order_item_id": str(i)}
+        for i, (n, d) in enumerate(zip(names, days))
+    ])
+    got = warehouse_jobs.product_dim_history(spark, folder).orderBy("valid_from")
+    day = [dt.date(2018, 2, d) for d in (1, 5, 10)]
+    assert [(r.product_name, r.valid_from, r.valid_to) for r in got.collect()] == [
+        ("Kite", day[0], day[1]), ("Kite II", day[1], day[2]), (None, day[2], None),
+    ]
+
+
+def test_late_share_of_customers_who_share_addresses(spark, make_feed):
+    homes = {"5": "A", "6": "A", "7": "B"}
+    lines = [("5", "1"), ("5", "0"), ("6", "1"), ("7", "0")]
+    folder = make_feed(*[
+        {"order_item_id": str(i), "customer_id": c, "customer_street": homes[c], "customer_city": "X",
+         "customer_zipcode": "1", "late_delivery_risk": late}
+        for i, (c, late) in enumerate(lines)
+    ])
+    assert _rows(analytics.late_delivery_by_customer_cluster(spark, folder)) == [
+        (5, 2, 3, 2, pytest.approx(2 / 3)), (7, 1, 1, 0, 0.0),
+    ]
+
+
 @pytest.mark.parametrize("report", [
     reports.top_products_by_category, reports.payment_type_sales_pivot, reports.country_sales_rank,
     reports.daily_running_sales, reports.sales_7day_moving_average, reports.department_yoy_growth,
