@@ -155,6 +155,20 @@ def test_late_share_of_customers_who_share_addresses(spark, make_feed):
     ]
 
 
+def test_customer_segments_measure_recency_frequency_and_value(spark, make_feed):
+    # Customers 1 and 2 buy once early on; 3 and 4 buy every day of two weeks, from a Monday on.
+    orders = [(c, 1) for c in (1, 2)] + [(c, d) for c in (3, 4) for d in range(1, 15)]
+    folder = make_feed(*[
+        {"order_id": str(i), "order_item_id": str(i), "customer_id": str(c), "order_date_dateorders": f"1/{d}/2018 3:07"}
+        for i, (c, d) in enumerate(orders, 1)
+    ])
+    got = {r.customer_id: r for r in analytics.customer_rfm_segments(spark, folder).collect()}
+    assert {c: (r.recency_days, r.frequency, r.monetary) for c, r in got.items()} == {
+        1: (13, 1, 20.0), 2: (13, 1, 20.0), 3: (0, 14, 280.0), 4: (0, 14, 280.0),
+    }
+    assert got[1].segment == got[2].segment != got[3].segment == got[4].segment
+
+
 @pytest.mark.parametrize("report", [
     reports.top_products_by_category, reports.payment_type_sales_pivot, reports.country_sales_rank,
     reports.daily_running_sales, reports.sales_7day_moving_average, reports.department_yoy_growth,
@@ -196,6 +210,16 @@ def test_refresh_overwrites_one_warehouse_and_repairs_a_stopped_run(spark, make_
     assert _rows(linked, "order_item_id", "product_id") == [(1, 9), (2, 8), (3, 7)]
 
 
+def test_refresh_fills_the_created_catalog_tables(spark, make_feed):
+    folder = make_feed({}, {"order_item_id": "2"})
+    created = star.create_warehouse_tables(spark, folder)
+    columns = {name: spark.table(f"{star.WAREHOUSE_NAMESPACE}.{name}").dtypes for name, *_ in created.collect()}
+    star.refresh_star_schema(spark, folder, warehouse.TableSink(namespace=star.WAREHOUSE_NAMESPACE))
+    assert spark.table(f"{star.WAREHOUSE_NAMESPACE}.sales_fact").count() == 2
+    assert {name: spark.table(f"{star.WAREHOUSE_NAMESPACE}.{name}").dtypes for name in columns} == columns
+    assert _rows(star.create_warehouse_tables(spark, folder)) == _rows(created)
+
+
 def test_refresh_straight_from_csv_extracts(spark, make_feed):
     folder = make_feed({}, {"order_item_id": "2", "product_name": 'Kite, "red"'})
     landing = scratch_path(spark, "csv")
