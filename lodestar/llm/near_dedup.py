@@ -8,11 +8,14 @@
 3. Within a region, signatures estimate similarity; pairs that could reach the wanted similarity
    join a cluster.
 4. The whole shingle sets of a cluster meet in one task, which confirms links exactly.  A cluster
-   too large for a task is checked region by region instead.
+   too large for a task is first checked region by region; then whatever is still outside its
+   largest component meets the centres of the components, and at last all other members.
 5. Confirmed links give connected components.
 
-The chance that no tree brings a pair at the wanted similarity together is below 2 in 100,000
-where regions are not crowded.  Rows are never dropped: each input row gets its component.
+Deeper regions miss more pairs, so members of crowded regions also meet by their rarest shingles:
+two sets at the wanted similarity always share one of those.  The chance that a pair at the wanted
+similarity never meets is thus below 2 in 100,000, however many texts are alike.  Rows are never
+dropped: each input row gets its component.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ LABELS = 8  # labels of one tree; the deepest a region can be read
 REGION = 512  # classes that one task compares with each other
 SHINGLES = 1 << 20  # shingles of such classes together
 _HASHES = TREES * LABELS
+_PLACES = 1 << 20  # counters that order shingles by how rare they are
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, _HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -83,14 +87,18 @@ def _region(tree: Column, signature: Column, depth: int) -> Column:
     return F.xxhash64(tree, F.substring(signature, tree * 4 * LABELS + 1, F.lit(4 * depth)))
 
 
-def _regions(classes: DataFrame, percent: int) -> DataFrame:
-    """(class, region) for every region of at least two classes, none of them crowded."""
+def _regions(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """(class, region) for every region of at least two classes, none of them crowded.
+
+    Also (class, region) of the crowded regions, if any, that had to be read deeper.
+    """
     depth = base_depth(percent)
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     open_rows = classes.select("class", "load", "signature", trees).select(
         "class", "load", "tree", _region(F.col("tree"), F.col("signature"), depth).alias("region")
     )
     found = []
+    crowd = None
     while True:
         sizes = open_rows.groupBy("region").agg(F.count("*").alias("members"), F.sum("load").alias("total"))
         shared = materialize(open_rows.join(sizes.where("members > 1"), "region"))
@@ -99,14 +107,16 @@ def _regions(classes: DataFrame, percent: int) -> DataFrame:
         rest = shared.where(crowded)
         if rest.isEmpty():
             break
+        if crowd is None:
+            crowd = materialize(rest.select("class", "region"))
         depth += 1
         if depth <= LABELS:
             # Read the crowded regions one label deeper.
             open_rows = rest.select("class", "load", "tree").join(classes.select("class", "signature"), "class")
             region = _region(F.col("tree"), F.col("signature"), depth)
         else:
-            # Members agree on all labels of the tree, so they are all but equal.  Each tree deals
-            # them to other small parts, which together connect them.
+            # Members agree on all labels of the tree.  Each tree deals them to other small parts,
+            # which connect most of them; the rest meet by their rarest shingles.
             open_rows = rest
             parts = F.ceil(F.greatest(2 * F.col("members") / REGION, 2 * F.col("total") / SHINGLES, F.lit(2)))
             region = F.xxhash64("region", F.pmod(F.xxhash64("class", "tree", F.lit(depth)), parts))
@@ -114,7 +124,69 @@ def _regions(classes: DataFrame, percent: int) -> DataFrame:
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
-    return out
+    return out, crowd
+
+
+def _rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(class, region) for so many of each set's rarest shingles that similar sets share one.
+
+    Sets at the wanted similarity have at least ``percent`` of either set in common, so under any
+    one order of all shingles their first ones meet.  Shingles are ordered by counts in a hashed
+    table; collisions there change the order, not the result.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_PLACES, np.int64)
+        for batch in batches:
+            for text in values(batch["text"]):
+                np.add.at(total, shingle_set(text, width) % _PLACES, 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["at", "n"])
+
+    table = texts.select("text").mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_PLACES, np.int64)
+    counts[table["at"].to_numpy()] = table["n"].to_numpy()
+    counts = np.minimum(counts, 2**31 - 1).astype(np.int32)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for text in values(batch["text"]):
+                shingles = shingle_set(text, width)
+                enough = len(shingles) + percent * -len(shingles) // 100 + 1
+                found.append(shingles[np.lexsort((shingles, counts[shingles % _PLACES]))[:enough]])
+            owners = np.repeat(batch["class"].to_numpy(), [len(f) for f in found[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(found).view(np.int64))], ["class", "region"])
+
+    return texts.select("class", "text").mapInArrow(rarest, "class long, region long")
+
+
+def _meetings(crowds: DataFrame, labels: DataFrame) -> DataFrame:
+    """(class, region): parts in which each unit's members meet those outside its largest component.
+
+    ``crowds``: unit, class, load and met (whether others have to meet this member); ``labels``: id
+    and component, for linked classes.  Units that are one component need no meeting.
+    """
+    rows = crowds.join(labels.select(F.col("id").alias("class"), "component"), "class", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "class"))
+    sizes = rows.groupBy("unit", "component").agg(F.sum("load").alias("total"), F.sum(F.when(F.col("met"), F.col("load"))).alias("met_total"))
+    units = sizes.groupBy("unit").agg(
+        F.max_by("component", F.struct("total", "component")).alias("largest"),
+        (F.sum("total") - F.max("total")).alias("outside"),
+        F.sum("met_total").alias("inside"),
+    )
+    half = SHINGLES // 2
+    parts = [F.greatest(F.ceil(F.col(c) / half), F.lit(1)).cast("long").alias(f"{c}_parts") for c in ("outside", "inside")]
+    units = materialize(units.where("outside > 0 AND inside > 0").select("unit", "largest", *parts))
+    rows = rows.join(units, "unit")
+
+    def dealt(side: str, other: str) -> list[Column]:
+        own = F.pmod(F.xxhash64("class", F.lit(side)), F.col(f"{side}_parts")).alias(side)
+        return ["unit", "class", own, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(other)]
+
+    outside = rows.where(F.col("component") != F.col("largest")).select(*dealt("outside", "inside"))
+    both = outside.unionByName(rows.where("met").select(*dealt("inside", "outside")))
+    return both.select("class", F.xxhash64("unit", "outside", "inside").alias("region")).distinct()
 
 
 def _likely_links(regions: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -148,8 +220,36 @@ def _likely_links(regions: DataFrame, classes: DataFrame, percent: int) -> DataF
     return rows.repartition("region").sortWithinPartitions("region").mapInArrow(linked, "src long, dst long")
 
 
-def confirmed_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Connected components under exact similarity: for each set the first member of its component."""
+def _crowd_clusters(docs: DataFrame, crowd: DataFrame, classes: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+    """``links`` and those that their rarest shingles add between classes of crowded regions."""
+    labels = component_labels(links)
+    joined = crowd.join(labels.withColumnRenamed("id", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    # Regions that are one component already have nothing to add.
+    split = joined.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = materialize(crowd.join(split.select("region"), "region").select("class").distinct())
+    if members.isEmpty():
+        return links
+    members = materialize(members.join(classes.select("class", "key", "place", "load"), "class"))
+    texts = materialize(_texts(docs, members, "class"))
+    shared = materialize(_rare_shingles(texts, width, percent))
+    discard(texts)
+    sizes = shared.join(members.select("class", "load"), "class").groupBy("region")
+    sizes = sizes.agg(F.count("*").alias("members"), F.sum("load").alias("total"), F.sum(F.xxhash64("class").cast("decimal(20)")).alias("who"))
+    # Shingles with the same owners bring them together once.
+    sizes = sizes.where("members > 1").groupBy("members", "total", "who").agg(F.min("region").alias("region"))
+    crowds = shared.join(sizes.select("region"), "region").join(members.select("class", "load"), "class")
+    crowds = materialize(crowds.select(F.col("region").alias("unit"), "class", "load", F.lit(True).alias("met")))
+    meetings = materialize(_meetings(crowds, labels))
+    discard(shared)
+    discard(crowds)
+    return links.unionByName(_likely_links(meetings, classes, percent))
+
+
+def confirmed_labels(sets: list[np.ndarray], percent: int, links: np.ndarray | None = None) -> np.ndarray:
+    """Connected components under exact similarity: for each set the first member of its component.
+
+    ``links``, if given, counts the links seen at each set.
+    """
     label = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
 
@@ -172,14 +272,20 @@ def confirmed_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
             width = high - low
             places = np.repeat(low - np.cumsum(width) + width, width) + np.arange(width.sum())
             common = np.bincount(owner[places], minlength=len(sets))
-            for j in np.flatnonzero(100 * common >= percent * (sizes + sizes[i] - common)).tolist():
+            similar = np.flatnonzero(100 * common >= percent * (sizes + sizes[i] - common))
+            if links is not None:
+                links[similar] += 1
+            for j in similar.tolist():
                 if label[i] != label[j]:
                     join(i, j)
     return label
 
 
 def _confirmed_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Exact links within each unit; ``members``: unit, class, and the row that holds the text."""
+    """Exact links within each unit; ``members``: unit, class, and the row that holds the text.
+
+    Returns src, dst and how many links were seen at src.
+    """
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "unit"):
@@ -187,18 +293,48 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, width: int, percent: i
             starts = np.flatnonzero(np.concatenate([[True], unit[1:] != unit[:-1]]))
             src: list[int] = []
             dst: list[int] = []
+            seen: list[int] = []
             for start, end in zip(starts, [*starts[1:], len(unit)], strict=True):
                 part = table.slice(start, end - start)
                 texts = dict(zip(part["class"].to_pylist(), part["text"].to_pylist(), strict=True))
                 nodes = list(texts)
-                label = confirmed_labels([shingle_set(t, width) for t in texts.values()], percent)
+                links = np.zeros(len(nodes), np.int64)
+                label = confirmed_labels([shingle_set(t, width) for t in texts.values()], percent, links)
                 src += nodes
                 dst += [nodes[k] for k in label]
-            yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+                seen += links.tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (src, dst, seen)], ["src", "dst", "links"])
+
+    rows = _texts(docs, members, "unit", "class")
+    return rows.repartition("unit").sortWithinPartitions("unit", "class").mapInArrow(confirmed, "src long, dst long, links long")
 
+
+def _texts(docs: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the members with the text that their key and place name."""
     texts = docs.select(_key(F.col("doc_id")).alias("key"), F.xxhash64("text").alias("place"), F.col("text").cast("binary").alias("text"))
-    rows = texts.join(members, ["key", "place"]).select("unit", "class", "text")
-    return rows.repartition("unit").sortWithinPartitions("unit", "class").mapInArrow(confirmed, "src long, dst long")
+    return texts.join(members, ["key", "place"]).select(*columns, "text")
+
+
+def _whole_links(docs: DataFrame, large: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+    """Complete the exact links of clusters that no task can hold.
+
+    ``large``: unit, class, key, place and load.  A group around one text is joined by meeting that
+    text, so those outside meet the best linked member of each component before they meet all.
+    """
+    for everyone in (False, True):
+        labels = component_labels(links)
+        met = large.select("unit", "class", "load", F.lit(True).alias("met"))
+        if not everyone:
+            degree = links.groupBy(F.col("src").alias("class")).agg(F.sum("links").alias("links"))
+            best = degree.join(labels.withColumnRenamed("id", "class"), "class").groupBy("component")
+            best = best.agg(F.max_by("class", F.struct("links", "class")).alias("class")).select("class", F.lit(True).alias("best"))
+            met = large.join(best, "class", "left").select("unit", "class", "load", F.coalesce("best", F.lit(False)).alias("met"))
+        meetings = materialize(_meetings(met, labels))
+        if meetings.isEmpty():
+            continue
+        members = meetings.withColumnRenamed("region", "unit").join(large.select("class", "key", "place"), "class")
+        links = materialize(links.unionByName(_confirmed_links(docs, members, width, percent)))
+    return links
 
 
 def _key(doc_id: Column) -> Column:
@@ -230,8 +366,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         )
     )
     classes = materialize(classes)
-    regions = materialize(_regions(classes, percent))
-    clusters = component_labels(materialize(_likely_links(regions, classes, percent)))
+    regions, crowd = _regions(classes, percent)
+    regions = materialize(regions)
+    likely = materialize(_likely_links(regions, classes, percent))
+    if crowd is not None:
+        likely = materialize(_crowd_clusters(docs, crowd, classes, likely, width, percent))
+    clusters = component_labels(likely)
     clusters = materialize(clusters.withColumnRenamed("id", "class"))
     found = clusters.join(classes.select("class", "key", "place", "load"), "class")
     sizes = found.groupBy("component").agg(F.count("*").alias("members"), F.sum("load").alias("total"))
@@ -240,6 +380,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     small = found.where("fits").select(F.col("component").alias("unit"), "class", "key", "place")
     large = found.where("NOT fits").join(regions, "class").select(F.col("region").alias("unit"), "class", "key", "place")
     links = materialize(_confirmed_links(docs, small.unionByName(large), width, percent))
+    whole = materialize(found.where("NOT fits").select(F.col("component").alias("unit"), "class", "key", "place", "load"))
+    if not whole.isEmpty():
+        links = _whole_links(docs, whole, links, width, percent)
     labels = component_labels(links).select(F.col("id").alias("class"), "component")
 
     rows = signed.select("doc_id", "n_shingles", "class").join(labels, "class", "left")

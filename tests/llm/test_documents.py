@@ -76,6 +76,20 @@ def test_crowded_regions_and_clusters_lose_no_link(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == _components(rows, 3, 85)
 
 
+def test_edits_linked_only_through_their_original_stay_one_group(spark):
+    # Made-up texts: each edit is 0.9 similar to the original, but only about 0.8 to the others.
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(original), "x")]
+    for n in range(1, 1501):
+        words = list(original)
+        for i in rng.sample(range(200), 10):
+            words[i] = f"e{n}x{i}"
+        rows.append((n, " ".join(words), "x"))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), 1, 85).collect()
+    assert len(found) == 1501 and {r["component_id"] for r in found} == {0}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = _rows()
     docs = spark.createDataFrame(rows, SCHEMA)
