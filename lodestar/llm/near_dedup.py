@@ -353,6 +353,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Texts without words are linked with nothing.  A row without an id can be linked, but is always
     kept, as nothing could name it.  Rows that repeat an id are each judged by their own text.
     """
+    return _judged(docs, width, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _judged(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with the hash of each text and of the text that stands for its group."""
     signed = materialize(_signed(docs, width))
     classes = (
         signed.where(F.col("class").isNotNull())
@@ -385,14 +390,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         links = _whole_links(docs, whole, links, width, percent)
     labels = component_labels(links).select(F.col("id").alias("class"), "component")
 
-    rows = signed.select("doc_id", "n_shingles", "class").join(labels, "class", "left")
+    rows = signed.select("doc_id", "place", "n_shingles", "class").join(labels, "class", "left")
     rows = rows.withColumn("component", F.coalesce("component", "class"))
-    first = rows.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("first"))
+    first = rows.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("first"), F.min_by("place", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "place"))).alias("first_place"))
     discard(regions)
     # Stored, so that the join deals a component's rows to several tasks where they are many.
     rows = rows.join(materialize(first), "component", "left")
     component = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("first"))
-    return rows.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    return rows.select("doc_id", "place", "first_place", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     )
 
@@ -400,10 +405,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near-duplicates: of each group, the row with the smallest doc_id.
 
-    Repeated rows with that id are one group too, so one of them stays.  All columns are kept.
+    Rows that repeat an id are judged by their own text: of those in one group one stays, and
+    a text of its own stays whatever happens to others under its id.  All columns are kept.
     Texts without words are no duplicates of each other and all stay.
     """
-    judged = near_duplicates(docs, width, percent)
-    dropped = judged.where("NOT kept").select(F.col("doc_id").alias("__id")).distinct()
-    rest = docs.join(dropped, F.col("doc_id") == F.col("__id"), "left_anti")
+    judged = _judged(docs, width, percent)
+    other = F.col("doc_id").isNotNull() & (F.col("place") != F.col("first_place"))
+    dropped = judged.where(~F.col("kept") | other).select(F.col("doc_id").alias("__id"), F.col("place").alias("__place")).distinct()
+    rest = docs.join(dropped, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__place")), "left_anti")
     return rest.dropDuplicates(["doc_id", "text"])

@@ -99,6 +99,14 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in want}
 
 
+def test_texts_under_one_id_are_dropped_one_by_one(spark):
+    first, own, near = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    # Made-up texts: id 5 copies document 3, stands for document 9, and has two versions of one text.
+    rows = [(3, first, "x"), (5, first, "x"), (5, own, "x"), (9, own + " end", "x"), (5, near, "x"), (5, near + " end", "x")]
+    kept = sorted((r["doc_id"], r["text"][0]) for r in near_dedup.keep_one_of_each(spark.createDataFrame(rows, SCHEMA), 5, 80).collect())
+    assert kept == [(3, "a"), (5, "b"), (5, "c")]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     docs = spark.createDataFrame(_rows(), SCHEMA).repartition(5)
     pieces = packing.cut_pieces(packing.tokenize(docs, load_tokenizer()), length=64)
