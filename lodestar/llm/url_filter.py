@@ -11,6 +11,9 @@ with a large share of the pages costs one row.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ _REFRESH = r"(?is)<meta\b[^>]*?\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 _HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _TARGET = r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"
 
+_REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+_NAMED = json.dumps({name[:-1]: sign for name, sign in html5.items() if name.endswith(";")})
+
 
 def url_host(url: Column) -> Column:
     """From behind the first ``://`` to the first of ``/``, ``?`` and ``#``; A-Z in lower case."""
@@ -42,16 +48,58 @@ def _address(url: Column) -> Column:
     return F.xxhash64(url_host(url), url_path(url), query)
 
 
+def _decoded(text: Column) -> Column:
+    """Replace character references such as ``&amp;`` and ``&#38;``; unknown names stay."""
+    named = F.from_json(F.lit(_NAMED), "map<string,string>")
+
+    def sign(name: Column) -> Column:
+        number = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10)).when(name.startswith("#"), F.substring(name, 2, 7)).cast("long")
+        valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        code = F.when(valid, number).otherwise(F.lit(0xFFFD))
+        letter = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when(name.startswith("#"), letter).otherwise(F.coalesce(named[name], F.concat(F.lit("&"), name, F.lit(";"))))
+
+    names = F.regexp_extract_all(text, F.lit(_REFERENCE), F.lit(1))
+    pieces = F.zip_with(F.split(text, _REFERENCE, -1), names, lambda piece, name: F.concat(piece, F.when(name.isNull(), "").otherwise(sign(name))))
+    return F.array_join(pieces, "")
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    none = F.array().cast("array<string>")
+    taken = F.aggregate(
+        F.slice(steps, 2, F.size(steps)),
+        none,
+        lambda done, step: F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    end = F.when(F.element_at(steps, -1).isin(".", "..") & (F.size(taken) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|\z)"), F.concat(F.lit("/"), F.array_join(taken, "/"), end)).otherwise(path)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) of the canonical links and redirects that pages declare in their html."""
     html, url = F.col("html"), F.col("url")
     canonical = F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), _HREF, 1)
     redirect = F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), _TARGET, 1)
     links = pages.where(url.isNotNull()).select("url", F.explode(F.array(canonical, redirect)).alias("link"))
-    origin = F.regexp_extract("url", r"(?s)\A.*?://[^/?#]*", 0)
+    links = links.where("link != ''").select("url", _decoded(F.col("link")).alias("link"))
     link = F.col("link")
-    target = F.when(link.startswith("//"), F.concat(F.lit("http:"), link)).when(link.startswith("/"), F.concat(origin, link))
-    return links.select("url", target.otherwise(link).alias("target")).where(F.col("target").contains("://"))
+    origin = F.regexp_extract("url", r"(?s)\A.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(url_path(url), r"(?s)\A.*/", 0)
+    target = (
+        F.when(link.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link.startswith("?") | link.startswith("#"), F.concat(origin, url_path(url), link))
+        .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), link))
+    )
+    links = links.select("url", target.alias("target")).where(F.col("target").contains("://"))
+    target = F.col("target")
+    start, rest = (F.regexp_extract(target, r"(?s)\A(.*?://[^/?#]*)[^?#]*(.*)", n) for n in (1, 2))
+    return links.select("url", F.concat(start, _without_dots(url_path(target)), rest).alias("target"))
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -130,3 +130,16 @@ def test_vector_search_with_few_vectors(spark):
     rows = vector_search.nearest_vectors(vectors, vectors.where("vec_id = 0"), 10).orderBy("rank").collect()
     assert [(r.query_id, r.vec_id) for r in rows] == [(0, 2), (0, 1)]
     assert vector_search.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_relative_links_resolve_against_the_page(spark):
+    cases = {
+        "index2.html": "http://a.org/en/x/index2.html",
+        "../de/a": "http://a.org/en/de/a",
+        "?id=3&amp;p=4": "http://a.org/en/x/page?id=3&p=4",
+        "/b&#38;c": "http://a.org/b&c",
+        "https://b.org/a?u=../c": "https://b.org/a?u=../c",
+    }
+    rows = [("http://a.org/en/x/page?q=1", f'<link rel="canonical" href="{link}">') for link in cases]
+    found = url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r["target"] for r in found) == sorted(cases.values())
