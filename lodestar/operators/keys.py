@@ -42,11 +42,13 @@ def assign_dense_keys(
     key: str,
     order_by: Sequence[str],
     partitions: int | None = None,
+    key_type: str = "int",
 ) -> KeyedTable:
     """Number distinct ``members`` 1..N ascending by ``order_by`` (NULLs first).
 
     ``order_by`` must make the order total (e.g. all member attributes), which makes the
-    numbering repeatable.  Returns the keyed members (key first) and N.
+    numbering repeatable.  Returns the keyed members (key first) and N.  More than 2**31 members
+    need the key type ``long``.
     """
     n = partitions or default_partitions(members)
     laid_out = materialize(
@@ -72,7 +74,7 @@ def assign_dense_keys(
     spark = members.sparkSession
     offset_df = spark.createDataFrame(offsets, f"{_PART} long, {_OFFSET} long")
     keyed = located.join(F.broadcast(offset_df), _PART).select(
-        (F.col(_OFFSET) + F.col(_POS) + 1).cast("int").alias(key),
+        (F.col(_OFFSET) + F.col(_POS) + 1).cast(key_type).alias(key),
         *[F.col(c) for c in members.columns],
     )
     return KeyedTable(keyed, total)
