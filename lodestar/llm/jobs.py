@@ -15,6 +15,7 @@ from lodestar.llm import (
     pii,
     quality,
     sharding,
+    token_alignment,
     toxicity,
     url_filter,
     vector_search,
@@ -37,6 +38,12 @@ def load_tokenizer() -> dict[bytes, int]:
     return packing.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def load_piece_model() -> bytes:
+    """The sentencepiece model in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
+        return model.read()
+
+
 def surrogate_key() -> str:
     """The secret that surrogates depend on, from ``SURROGATE_KEY``."""
     return os.environ.get("SURROGATE_KEY", "lodestar")
@@ -109,3 +116,9 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by a model learned from the labelled ones."""
     docs = read_table(spark, folder, "documents")
     return quality.score_quality(docs, quality.train_quality_model(docs, read_table(spark, folder, "labels")))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokenizer cut every document, and how well their tokens match."""
+    docs = read_table(spark, folder, "documents")
+    return token_alignment.align_tokenizers(docs, load_tokenizer(), load_piece_model())

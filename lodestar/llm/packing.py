@@ -9,6 +9,7 @@ sequence, so boundaries stay known.  Only the last sequence can be shorter than
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 _BATCH_TOKENS = 1_000_000
+# White space as in the pattern above, in runs too long to be matched there.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -34,6 +37,29 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def word_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The tokenizer of a byte-level BPE vocabulary; no string in a text is special."""
+    return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text, whatever it holds.
+
+    The pattern gives a run of white space to one word, but for the last sign if more text follows.
+    Very long runs are cut out that way here, as matching them would overflow the stack.
+    """
+    if len(text) < 100_000:
+        return encoding.encode_ordinary(text)
+    ids: list[int] = []
+    at = 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], end_id: int = 0) -> DataFrame:
     """Each document's token ids with ``end_id`` behind them, stored once with running offsets.
 
@@ -43,13 +69,13 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], end_id: int = 0) -> DataF
     broadcast = docs.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary file
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=broadcast.value, special_tokens={})
+        encoding = word_encoding(broadcast.value)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), values(batch["text"]), strict=True):
-                ids = encoding.encode_ordinary(text) if text else []
+                ids = encode(encoding, text) if text else []
                 ids.append(end_id)
                 rows.append((doc_id, part, before, len(ids), np.array(ids, "<u4").tobytes()))
                 before += len(ids)
