@@ -137,6 +137,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     target.  Of equally long rules one that allows wins.  A null URL, or one without ``://``, has
     an empty host and path, fits no rule and is allowed.  Repeated rows are each judged.
     """
+    # Stored first: filters on the links would otherwise repeat how they are read from the html.
+    links = materialize(links)
     ends = links.select(_address(F.col("url")).alias("src"), _address(F.col("target")).alias("dst"))
     aliases = component_labels(ends)
     linked = links.select("url").unionByName(links.select(F.col("target").alias("url")))
