@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lodestar.jobs import common
 from lodestar.plans import approximate as AP
 from lodestar.plans import baskets as B
+from lodestar.plans import customers as C
 from lodestar.plans import models as M
+from lodestar.plans import planning as PL
 from lodestar.plans import sampling as S
 from lodestar.session import materialize, scratch_path
 
@@ -64,3 +66,24 @@ def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return M.weekly_sales_forecast(_current(spark, folder, "department_name", "order_date", "sales"))
+
+
+def customer_history_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    return C.customer_history_at_order(common.current(spark, folder).select(*C.HISTORY_COLUMNS))
+
+
+def customer_repurchase_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train the model, save it (``lodestar.plans.models.load_model`` reads it), and score all customers."""
+    lines = _current(spark, folder, *C.PURCHASE_COLUMNS)
+    model = C.train_repurchase_model(lines)
+    if model is not None:
+        model.write().overwrite().save(model_path or scratch_path(spark, "repurchase-model"))
+    return C.score_repurchase(lines, model)
+
+
+def daily_shipping_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.daily_shipping_backlog(common.current(spark, folder).select("market", "order_date", "shipping_date"))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.product_abc_classes(common.current(spark, folder).select("product_id", "sales"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.jobs import common
+from lodestar.operators.cleaning import fill_missing_strings
 from lodestar.plans import order_lines as ol
 from lodestar.plans.history import attribute_history
+from lodestar.plans.history import order_line_changes as line_changes
 from lodestar.session import materialize
 
 
@@ -79,7 +81,13 @@ def shipment_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_dim_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's name, category and status with the days from and to which they held."""
+    """Each product's name, category and status with the times from and until which they held."""
     lines = ol.normalize_order_fields(common.feed(spark, folder), common.fields(spark, folder), keep=("extracted_at",))
     attrs = ("product_name", "category_id", "category_name", "product_status")
-    return attribute_history(lines, "product_id", attrs, "extracted_at")
+    periods = attribute_history(fill_missing_strings(lines), "product_id", attrs, "extracted_at", "product_key")
+    return periods.select("product_key", "product_id", *attrs, "valid_from", "valid_to", "is_current")
+
+
+def order_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields of re-sent order lines changed, when, from what and to what."""
+    return line_changes(common.feed(spark, folder), common.fields(spark, folder))

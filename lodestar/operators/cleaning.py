@@ -134,8 +134,9 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 def row_digest(df: DataFrame) -> Column:
     """A 128-bit digest (16 bytes) of all columns; rows equal in every column share it."""
-    # Adding zero turns -0.0 into 0.0, which count as equal.
-    parts = [f"{sql_name(c)} + 0.0D AS {sql_name(c)}" if t == "double" else sql_name(c) for c, t in df.dtypes]
+    # Adding zero turns -0.0 into 0.0, which count as equal; times would lose their microseconds as text.
+    exact = {"double": "{0} + 0.0D AS {0}", "timestamp": "unix_micros({0}) AS {0}"}
+    parts = [exact.get(t, "{0}").format(sql_name(c)) for c, t in df.dtypes]
     return F.expr(f"unhex(md5(to_json(struct({', '.join(parts)}))))")
 
 

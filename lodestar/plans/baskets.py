@@ -97,11 +97,11 @@ def customer_address_components(current: DataFrame) -> DataFrame:
 def late_delivery_by_customer_cluster(current: DataFrame) -> DataFrame:
     """Lines and late lines of each cluster of customers who share addresses.
 
-    Shows households and shared premises that deliveries reach late as a group.  Lines are
-    counted per customer before they meet the clusters.
+    Shows households and shared premises that deliveries reach late as a group.  The share is of the lines
+    that are known to be late or not.  Lines are counted per customer before they meet the clusters.
     """
     per_customer = current.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("is_late") == 1).alias("late_lines")
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("is_late") == 1).alias("late_lines"), F.count("is_late").alias("known_lines")
     )
     return (
         customer_address_components(current)
@@ -111,6 +111,6 @@ def late_delivery_by_customer_cluster(current: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("customers"),
             F.sum("lines").alias("lines"),
             F.sum("late_lines").alias("late_lines"),
-            (F.sum("late_lines") / F.sum("lines")).alias("late_share"),
+            F.try_divide(F.sum("late_lines"), F.sum("known_lines")).alias("late_share"),
         )
     )

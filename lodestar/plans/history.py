@@ -1,34 +1,77 @@
-"""Attributes over time: from when to when each product was described in which way."""
+"""What changed when: periods of product attributes, and the fields that re-sent lines changed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions import sql_name
+from lodestar.functions.parsing import (
+    parse_double_sql,
+    parse_int_sql,
+    parse_timestamp_sql,
+    standardize_text_sql,
+    zipcode_text_sql,
+)
+from lodestar.operators.cleaning import FieldSpec
+from lodestar.operators.keys import assign_dense_keys
+from lodestar.operators.timelines import first_of_runs
+from lodestar.plans.order_lines import ZIPCODE_COLUMNS
 
-def attribute_history(lines: DataFrame, key: str, attrs: Sequence[str], seen_at: str) -> DataFrame:
-    """One row per key and period in which its ``attrs`` stayed the same.
+_READERS = {"int": parse_int_sql, "double": parse_double_sql, "timestamp": parse_timestamp_sql}
 
-    The attributes of a day are those on most of the key's lines of that day (ties: the
-    greatest), so single mistyped lines open no period.  ``valid_from`` is the first such day,
-    ``valid_to`` the day the next period starts, NULL for the current one.  Rows without a key
-    or time drop out.  Lines are counted per day first, so a key on a large share of all lines
-    is small before its days are put in order.
+
+def attribute_history(lines: DataFrame, key: str, attrs: Sequence[str], seen_at: str, number: str) -> DataFrame:
+    """One row per key and period in which its ``attrs`` stayed the same, numbered from 1 as ``number``.
+
+    ``valid_from`` is when the period's attributes were first seen, ``valid_to`` when the next
+    period starts, NULL for the current one, and ``is_current`` marks it.  Attributes that return
+    start a new period.  Where a key shows several at one time, the smallest count (in the order of
+    ``attrs``, NULL first).  Rows without a key or time drop out; copies change nothing.
     """
-    state = F.struct(*attrs).alias("state")
-    days = (
+    seen = (
         lines.where(F.col(key).isNotNull() & F.col(seen_at).isNotNull())
-        .groupBy(key, F.to_date(seen_at).alias("valid_from"), state)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(key, "valid_from")
-        .agg(F.max(F.struct("n", "state")).alias("top"))
-        .select(key, "valid_from", "top.state")
-    )
-    in_order = Window.partitionBy(key).orderBy("valid_from")
-    starts = days.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
-    return starts.select(
-        key, *[F.col(f"state.{a}").alias(a) for a in attrs], "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
+        .groupBy(key, F.col(seen_at).alias("valid_from"))
+        .agg(F.min(F.struct(*attrs)).alias("state"))
     )
+    periods = first_of_runs(seen, key, "valid_from", "state")
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    periods = periods.select(key, "state.*", "valid_from", following.alias("valid_to"))
+    periods = periods.withColumn("is_current", F.col("valid_to").isNull())
+    return assign_dense_keys(periods, number, [key, "valid_from"]).df
+
+
+def order_line_changes(feed: DataFrame, fields: Sequence[FieldSpec], extra: Sequence[str] = ("order_status",)) -> DataFrame:
+    """Every field that a later version of an order line changed: when, from what and to what.
+
+    A version is what one extract says about a line; where its rows disagree, the smallest text of a field
+    counts.  Texts are compared after missing tokens and outer spaces are gone, and by what they
+    mean: numbers, times and postal codes as the feed's rules read them.  Only lines with several
+    versions are read in full width.
+    """
+    line = next(f for f in fields if f.clean_name == "order_item_id")
+    kinds = {f.raw_header: "zipcode" if f.clean_name in ZIPCODE_COLUMNS else f.clean_type for f in fields if f is not line}
+    kinds |= {c: "string" for c in extra}
+    number = F.expr(parse_int_sql(standardize_text_sql(sql_name(line.raw_header)))).alias("order_item_id")
+    resent = feed.select(number, "extracted_at").groupBy("order_item_id")
+    resent = resent.agg(F.min("extracted_at").alias("low"), F.max("extracted_at").alias("high")).where("low < high").select("order_item_id")
+
+    texts = [F.expr(f"nullif({standardize_text_sql(sql_name(c))}, '')").alias(c) for c in kinds]
+    rows = feed.select(number, "extracted_at", *texts).join(resent, "order_item_id", "left_semi")
+    versions = rows.groupBy("order_item_id", F.col("extracted_at").alias("changed_at")).agg(F.struct(*[F.min(c).alias(c) for c in kinds]).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("order_item_id").orderBy("changed_at"))
+    versions = versions.withColumn("before", before).where("before IS NOT NULL")
+
+    def change(field: str, kind: str) -> Column:
+        old, new = (f"{side}.{sql_name(field)}" for side in ("before", "now"))
+        same = f"{old} <=> {new}"
+        if kind != "string":
+            read = zipcode_text_sql if kind == "zipcode" else _READERS[kind]
+            same = f"({same} OR {read(old)} <=> {read(new)})"
+        entry = F.struct(F.lit(field).alias("field"), F.expr(old).alias("old_value"), F.expr(new).alias("new_value"))
+        return F.when(~F.expr(same), entry)
+
+    changes = F.explode(F.array_compact(F.array(*[change(c, k) for c, k in kinds.items()]))).alias("c")
+    return versions.select("order_item_id", "changed_at", changes).select("order_item_id", "changed_at", "c.*")

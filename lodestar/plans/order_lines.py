@@ -268,8 +268,12 @@ def build_dimensions(clean: DataFrame) -> dict[str, KeyedTable]:
     return {spec.name: build_dimension_table(clean, spec) for spec in DIMENSIONS}
 
 
-def keyed_lines(clean: DataFrame, dims: dict[str, KeyedTable]) -> DataFrame:
-    """Clean lines with the eight dimension keys attached (row count unchanged)."""
+def keyed_lines(clean: DataFrame, dims: dict[str, KeyedTable], null_safe: bool = False) -> DataFrame:
+    """Clean lines with the eight dimension keys attached (row count unchanged).
+
+    Lines that miss an attribute get no key for that dimension, unless ``null_safe`` finds the
+    member that misses it too.
+    """
     out = clean.withColumns(
         {
             "order_date_key": lookup_date_key(F.col("order_date"), CALENDAR_START, CALENDAR_END),
@@ -277,7 +281,7 @@ def keyed_lines(clean: DataFrame, dims: dict[str, KeyedTable]) -> DataFrame:
         }
     )
     for spec in DIMENSIONS:
-        out = lookup_key(out, dims[spec.name], spec.key, spec.attrs)
+        out = lookup_key(out, dims[spec.name], spec.key, spec.attrs, null_safe)
     return out.select(*FACT_KEYS, *SALES_MEASURES, *SHIPMENT_MEASURES)
 
 

@@ -19,7 +19,7 @@ from lodestar.plans.order_lines import (
     clean_order_lines,
     current_order_lines,
 )
-from lodestar.plans.reports import EXACT_LIMIT
+from lodestar.functions.sums import EXACT_LIMIT
 from lodestar.streaming import ingest
 
 

@@ -6,6 +6,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from lodestar.jobs import analytics, common
+from lodestar.plans import customers, models
+from lodestar.session import materialize
 
 
 def test_late_delivery_classifier_auc(spark, data_dir):
@@ -72,3 +74,23 @@ def test_delay_quantiles_rank_within_one_percent(spark, data_dir):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_repurchase_model_ranks_customers_without_looking_ahead(spark, data_dir, scratch_dir):
+    d = os.path.join(data_dir, "sf0.01")
+    lines = materialize(common.current(spark, d).select(*customers.PURCHASE_COLUMNS))
+    day = "order_date < '2024-07-01'"
+    again = lines.where("order_date >= '2024-07-01' AND order_date < '2025-07-01' AND order_id IS NOT NULL").select("customer_id").distinct()
+    path = os.path.join(scratch_dir, "repurchase")
+    scored = analytics.customer_repurchase_model(spark, d, path)
+    labelled = scored.join(again.withColumn("label", F.lit(1.0)), "customer_id", "left").fillna(0.0)
+    assert BinaryClassificationEvaluator(rawPredictionCol="repurchase_probability").evaluate(labelled) >= 0.65
+
+    scores = {r.customer_id: r.repurchase_probability for r in scored.collect()}
+    past = lines.where(day)
+    assert scores.keys() == {r.customer_id for r in past.where("order_date > '1900-01-01' AND customer_id IS NOT NULL AND order_id IS NOT NULL").select("customer_id").distinct().collect()}
+    retrained = customers.score_repurchase(past, customers.train_repurchase_model(past)).collect()
+    loaded = customers.score_repurchase(past, models.load_model(path)).collect()
+    for rows in (retrained, loaded):
+        assert all(abs(scores[r.customer_id] - r.repurchase_probability) < 1e-9 for r in rows) and len(rows) == len(scores)
+    assert customers.train_repurchase_model(past.limit(0)) is None

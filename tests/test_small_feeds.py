@@ -129,29 +129,108 @@ def test_order_status_of_the_latest_versions(spark, make_feed):
 
 
 def test_product_history_has_one_period_per_lasting_change(spark, make_feed):
-    names = ["Kite", "Kite", "KITE", "Kite", "Kite II", "Kite II", None]
-    days = [1, 2, 2, 2, 5, 9, 10]
+    names = ["Kite", "Kite", "KITE", "KITE", "Kite II", "Kite II", "Kite", None]
+    hours = [1, 2, 2, 2, 5, 900, 901, 2000]
     folder = make_feed(*[
-        {"product_name": n, "extracted_at": dt.datetime(2018, 2, d), "order_item_id": str(i)}
-        for i, (n, d) in enumerate(zip(names, days))
+        {"product_name": n, "extracted_at": dt.datetime(2018, 2, 1) + dt.timedelta(hours=h), "order_item_id": str(i)}
+        for i, (n, h) in enumerate(zip(names, hours))
     ])
-    got = warehouse_jobs.product_dim_history(spark, folder).orderBy("valid_from")
-    day = [dt.date(2018, 2, d) for d in (1, 5, 10)]
-    assert [(r.product_name, r.valid_from, r.valid_to) for r in got.collect()] == [
-        ("Kite", day[0], day[1]), ("Kite II", day[1], day[2]), (None, day[2], None),
+    got = warehouse_jobs.product_dim_history(spark, folder).orderBy("valid_from").collect()
+    at = [dt.datetime(2018, 2, 1) + dt.timedelta(hours=h) for h in (1, 2, 5, 901, 2000)]
+    # At one time the smallest name counts, however many lines have the other.
+    assert [(r.product_key, r.product_name, r.valid_from, r.valid_to, r.is_current) for r in got] == [
+        (1, "Kite", at[0], at[1], False), (2, "KITE", at[1], at[2], False), (3, "Kite II", at[2], at[3], False),
+        (4, "Kite", at[3], at[4], False), (5, "-1", at[4], None, True),
     ]
 
 
+def test_rows_that_differ_by_microseconds_are_no_copies(spark, make_feed):
+    at = dt.datetime(2018, 2, 1, 0, 0, 0, 1)
+    folder = make_feed({"extracted_at": at}, {"extracted_at": at}, {"extracted_at": at.replace(microsecond=2)})
+    assert _rows(feed_audit.duplicate_line_report(spark, folder)) == [("1", 3, 1, 1)]
+
+
+def test_changes_of_resent_lines(spark, make_feed):
+    days = [dt.datetime(2018, 2, d) for d in (1, 2, 3)]
+    folder = make_feed(
+        {"extracted_at": days[0], "order_date_dateorders": "1/5/2018 3:07", "sales": "20", "order_zipcode": "00725"},
+        # The same time, number and postal code in other words; two rows of one version disagree.
+        {"extracted_at": days[1], "order_date_dateorders": "01/05/2018 03:07", "sales": "20.000001", "order_zipcode": "725.0", "order_status": "B"},
+        {"extracted_at": days[1], "order_date_dateorders": "01/05/2018 03:07", "sales": " NA ", "order_zipcode": None, "order_status": "A"},
+        {"extracted_at": days[2], "order_date_dateorders": "not a date", "sales": "NA", "order_zipcode": "725", "order_status": " A "},
+        {"extracted_at": days[2], "order_item_id": "2"}, {"extracted_at": days[2], "order_item_id": None},
+    )
+    assert _rows(warehouse_jobs.order_line_changes(spark, folder)) == sorted([
+        (1, days[1], "order_status", "COMPLETE", "A"),
+        (1, days[2], "order_date_dateorders", "01/05/2018 03:07", "not a date"),
+        (1, days[2], "sales", "20.000001", None),
+    ], key=str)
+
+
+def test_customer_history_sees_only_the_past(spark, make_feed):
+    lines = [  # order, ordered, shipped, late
+        ("1", "1/5/2018 3:07", "1/9/2018 0:00", "1"), ("1", "1/5/2018 4:00", None, "0"), ("2", "1/9/2018 0:00", "1/8/2018 0:00", "0"),
+        ("3", "1/9/2018 0:00", "3/1/2018 0:00", "1"), ("4", "2/9/2018 0:01", "2/9/2018 0:01", None), ("5", "5/1/2018 0:00", None, "1"),
+    ]
+    folder = make_feed(*[
+        {"order_item_id": str(i), "order_id": o, "order_date_dateorders": at, "shipping_date_dateorders": shipped, "late_delivery_risk": late}
+        for i, (o, at, shipped, late) in enumerate(lines, 1)
+    ])
+    got = _rows(analytics.customer_history_at_order(spark, folder).drop("customer_id", "order_time"))
+    assert got == [
+        (1, 0, 0.0, None, 0, None), (2, 1, 40.0, 4, 0, None), (3, 1, 40.0, 4, 0, None), (4, 3, 80.0, 31, 2, 0.5), (5, 4, 100.0, 81, 3, pytest.approx(2 / 3)),
+    ]
+
+
+def test_repaired_facts_differ_in_missing_keys_only(spark, make_feed):
+    folder = make_feed({}, {"order_item_id": "2", "latitude": "1.5", "category_id": None}, {"order_item_id": "3", "latitude": "1", "longitude": "2", "late_delivery_risk": "1"})
+    sink = warehouse.TableSink(path=scratch_path(spark, "repair"))
+    star.refresh_star_schema(spark, folder, sink)
+    before = {t: _rows(sink.read(spark, t)) for t in ("sales_fact", "shipment_fact")}
+    keys = ["product_key", "warehouse_key", "customer_key", "department_key", "shipping_destination_key", "delivery_key"]
+    for _ in range(2):
+        repaired = _rows(star.repair_missing_fact_keys(spark, folder, sink))
+        assert [r[1] for r in repaired] == [1, 2]  # the third line misses nothing
+        for table, old in before.items():
+            now = sink.read(spark, table)
+            assert now.where(" OR ".join(f"{k} IS NULL" for k in keys)).isEmpty()
+            for a, b in zip(sorted(old, key=lambda r: r[1]), sorted(_rows(now), key=lambda r: r[1])):
+                assert all(x == y or (x is None and c in keys) for x, y, c in zip(a, b, now.columns))
+
+
+def test_warehouse_switches_all_tables_at_once(spark):
+    lasting = warehouse.SwitchedWarehouse(scratch_path(spark, "lasting"))
+
+    def load(value, stop=False):
+        def write(sink):
+            warehouse.overwrite_table(spark.range(value), "a", sink)
+            if stop:
+                raise RuntimeError("stopped midway")
+            warehouse.overwrite_table(spark.range(value), "b", sink)
+        return write
+
+    def stored():
+        return [lasting.current(spark).read(spark, t).count() for t in ("a", "b")]
+
+    first = lasting.replace(spark, ["a", "b"], load(3))
+    with pytest.raises(RuntimeError):
+        lasting.replace(spark, ["a", "b"], load(4, stop=True))
+    assert stored() == [3, 3]
+    lasting.replace(spark, ["a", "b"], load(5))
+    assert stored() == [5, 5]
+    assert first.read(spark, "a").count() == 0
+
+
 def test_late_share_of_customers_who_share_addresses(spark, make_feed):
     homes = {"5": "A", "6": "A", "7": "B"}
-    lines = [("5", "1"), ("5", "0"), ("6", "1"), ("7", "0")]
+    lines = [("5", "1"), ("5", "0"), ("6", "1"), ("7", "0"), ("5", None)]
     folder = make_feed(*[
         {"order_item_id": str(i), "customer_id": c, "customer_street": homes[c], "customer_city": "X",
          "customer_zipcode": "1", "late_delivery_risk": late}
         for i, (c, late) in enumerate(lines)
     ])
     assert _rows(analytics.late_delivery_by_customer_cluster(spark, folder)) == [
-        (5, 2, 3, 2, pytest.approx(2 / 3)), (7, 1, 1, 0, 0.0),
+        (5, 2, 4, 2, pytest.approx(2 / 3)), (7, 1, 1, 0, 0.0),
     ]
 
 
