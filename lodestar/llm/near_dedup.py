@@ -6,7 +6,8 @@
    first labels of a tree are a region, the neighbours by longest common prefix.  The depth at
    which a region is read adapts: a crowded region is split by further labels until it is small.
 3. Within a region, signatures estimate similarity; pairs that could reach the wanted similarity
-   join a cluster.
+   join a cluster.  The first trees find most clusters; the others are read only where a region
+   still holds members of several.
 4. The whole shingle sets of a cluster meet in one task, which confirms links exactly.  A cluster
    too large for a task is first checked region by region; then whatever is still outside its
    largest component meets the centres of the components, and at last all other members.
@@ -32,10 +33,12 @@ from lodestar.operators.graph import component_labels
 from lodestar.session import discard, materialize
 
 TREES = 16
+FIRST_TREES = 2
 LABELS = 8  # labels of one tree; the deepest a region can be read
 REGION = 512  # classes that one task compares with each other
 SHINGLES = 1 << 20  # shingles of such classes together
 _HASHES = TREES * LABELS
+_MARKS = 1 << 26  # bits that tell whose texts are needed; the more marks, the more texts pass in vain
 _PLACES = 1 << 20  # counters that order shingles by how rare they are
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, _HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -87,21 +90,25 @@ def _region(tree: Column, signature: Column, depth: int) -> Column:
     return F.xxhash64(tree, F.substring(signature, tree * 4 * LABELS + 1, F.lit(4 * depth)))
 
 
-def _regions(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None]:
-    """(class, region) for every region of at least two classes, none of them crowded.
+def _regions(classes: DataFrame, percent: int, first: int, last: int) -> tuple[DataFrame, DataFrame | None]:
+    """(class, region) for the regions of the given trees that hold several components, none of them crowded.
 
-    Also (class, region) of the crowded regions, if any, that had to be read deeper.
+    ``classes``: class, component, load and signature.  Also (class, region) of the crowded regions, if
+    any, that had to be read deeper.
     """
     depth = base_depth(percent)
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    open_rows = classes.select("class", "load", "signature", trees).select(
-        "class", "load", "tree", _region(F.col("tree"), F.col("signature"), depth).alias("region")
+    trees = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("tree")
+    open_rows = classes.select("class", "component", "load", "signature", trees).select(
+        "class", "component", "load", "tree", _region(F.col("tree"), F.col("signature"), depth).alias("region")
     )
     found = []
     crowd = None
     while True:
-        sizes = open_rows.groupBy("region").agg(F.count("*").alias("members"), F.sum("load").alias("total"))
-        shared = materialize(open_rows.join(sizes.where("members > 1"), "region"))
+        sizes = open_rows.groupBy("region").agg(
+            F.count("*").alias("members"), F.sum("load").alias("total"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        sizes = sizes.where("low < high").drop("low", "high")
+        shared = materialize(open_rows.join(sizes, "region"))
         crowded = (F.col("members") > REGION) | ((F.col("total") > SHINGLES) & (F.col("members") > 2))
         found.append(shared.where(~crowded).select("class", "region"))
         rest = shared.where(crowded)
@@ -112,7 +119,7 @@ def _regions(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | N
         depth += 1
         if depth <= LABELS:
             # Read the crowded regions one label deeper.
-            open_rows = rest.select("class", "load", "tree").join(classes.select("class", "signature"), "class")
+            open_rows = rest.select("class", "component", "load", "tree").join(classes.select("class", "signature"), "class")
             region = _region(F.col("tree"), F.col("signature"), depth)
         else:
             # Members agree on all labels of the tree.  Each tree deals them to other small parts,
@@ -120,7 +127,7 @@ def _regions(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | N
             open_rows = rest
             parts = F.ceil(F.greatest(2 * F.col("members") / REGION, 2 * F.col("total") / SHINGLES, F.lit(2)))
             region = F.xxhash64("region", F.pmod(F.xxhash64("class", "tree", F.lit(depth)), parts))
-        open_rows = open_rows.select("class", "load", "tree", region.alias("region"))
+        open_rows = open_rows.select("class", "component", "load", "tree", region.alias("region"))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
@@ -220,7 +227,7 @@ def _likely_links(regions: DataFrame, classes: DataFrame, percent: int) -> DataF
     return rows.repartition("region").sortWithinPartitions("region").mapInArrow(linked, "src long, dst long")
 
 
-def _crowd_clusters(docs: DataFrame, crowd: DataFrame, classes: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+def _crowd_clusters(texts: DataFrame, crowd: DataFrame, classes: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
     """``links`` and those that their rarest shingles add between classes of crowded regions."""
     labels = component_labels(links)
     joined = crowd.join(labels.withColumnRenamed("id", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -229,10 +236,8 @@ def _crowd_clusters(docs: DataFrame, crowd: DataFrame, classes: DataFrame, links
     members = materialize(crowd.join(split.select("region"), "region").select("class").distinct())
     if members.isEmpty():
         return links
-    members = materialize(members.join(classes.select("class", "key", "place", "load"), "class"))
-    texts = materialize(_texts(docs, members, "class"))
-    shared = materialize(_rare_shingles(texts, width, percent))
-    discard(texts)
+    members = materialize(members.join(classes.select("class", "load"), "class"))
+    shared = materialize(_rare_shingles(texts.join(members.select("class"), "class", "left_semi"), width, percent))
     sizes = shared.join(members.select("class", "load"), "class").groupBy("region")
     sizes = sizes.agg(F.count("*").alias("members"), F.sum("load").alias("total"), F.sum(F.xxhash64("class").cast("decimal(20)")).alias("who"))
     # Shingles with the same owners bring them together once.
@@ -281,8 +286,8 @@ def confirmed_labels(sets: list[np.ndarray], percent: int, links: np.ndarray | N
     return label
 
 
-def _confirmed_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Exact links within each unit; ``members``: unit, class, and the row that holds the text.
+def _confirmed_links(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Exact links within each unit; ``members``: unit and class, ``texts``: class and text.
 
     Returns src, dst and how many links were seen at src.
     """
@@ -305,20 +310,38 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, width: int, percent: i
                 seen += links.tolist()
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (src, dst, seen)], ["src", "dst", "links"])
 
-    rows = _texts(docs, members, "unit", "class")
+    rows = members.select("unit", "class").join(texts, "class")
     return rows.repartition("unit").sortWithinPartitions("unit", "class").mapInArrow(confirmed, "src long, dst long, links long")
 
 
-def _texts(docs: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the members with the text that their key and place name."""
+def _texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """(class, text) of the members, whose key and place name a row of ``docs``.
+
+    Marks in a table of fixed size keep most other texts from moving at all.
+    """
+    marked_at = members.select(F.pmod("place", F.lit(_MARKS)).alias("mark"))
+    words = marked_at.selectExpr("shiftright(mark, 3) AS word", "shiftleft(1, int(mark % 8)) AS bits")
+    table = words.groupBy("word").agg(F.bit_or("bits").cast("short").alias("bits")).toArrow()
+    marks = np.zeros(_MARKS // 8, np.uint8)
+    marks[table["word"].to_numpy()] = table["bits"].to_numpy().astype(np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in batches:
+            at = batch["place"].to_numpy() % _MARKS
+            yield batch.filter(pa.array(bits[at >> 3] >> (at & 7) & 1 == 1))
+
     texts = docs.select(_key(F.col("doc_id")).alias("key"), F.xxhash64("text").alias("place"), F.col("text").cast("binary").alias("text"))
-    return texts.join(members, ["key", "place"]).select(*columns, "text")
+    texts = texts.mapInArrow(marked, "key long, place long, text binary")
+    # Rows that repeat an id and text are one text.
+    return texts.join(members, ["key", "place"]).select("class", "text").dropDuplicates(["class"])
 
 
-def _whole_links(docs: DataFrame, large: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+def _whole_links(texts: DataFrame, large: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
     """Complete the exact links of clusters that no task can hold.
 
-    ``large``: unit, class, key, place and load.  A group around one text is joined by meeting that
+    ``large``: unit, class and load.  A group around one text is joined by meeting that
     text, so those outside meet the best linked member of each component before they meet all.
     """
     for everyone in (False, True):
@@ -332,8 +355,8 @@ def _whole_links(docs: DataFrame, large: DataFrame, links: DataFrame, width: int
         meetings = materialize(_meetings(met, labels))
         if meetings.isEmpty():
             continue
-        members = meetings.withColumnRenamed("region", "unit").join(large.select("class", "key", "place"), "class")
-        links = materialize(links.unionByName(_confirmed_links(docs, members, width, percent)))
+        members = meetings.withColumnRenamed("region", "unit")
+        links = materialize(links.unionByName(_confirmed_links(texts, members, width, percent)))
     return links
 
 
@@ -356,6 +379,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return _judged(docs, width, percent).select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """Regions of the forest, those that were crowded, and the likely links within them."""
+    alone = classes.withColumn("component", F.col("class"))
+    regions, crowd = _regions(alone, percent, 0, FIRST_TREES - 1)
+    regions = materialize(regions)
+    likely = materialize(_likely_links(regions, classes, percent))
+    known = component_labels(likely).withColumnRenamed("id", "class")
+    joined = classes.join(known, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    more, more_crowd = _regions(joined, percent, FIRST_TREES, TREES - 1)
+    more = materialize(more)
+    likely = materialize(likely.unionByName(_likely_links(more, classes, percent)))
+    if crowd is None or more_crowd is None:
+        crowd = crowd or more_crowd
+    else:
+        crowd = crowd.unionByName(more_crowd)
+    return materialize(regions.unionByName(more)), crowd, likely
+
+
 def _judged(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The rows of ``near_duplicates`` with the hash of each text and of the text that stands for its group."""
     signed = materialize(_signed(docs, width))
@@ -371,29 +412,34 @@ def _judged(docs: DataFrame, width: int, percent: int) -> DataFrame:
         )
     )
     classes = materialize(classes)
-    regions, crowd = _regions(classes, percent)
-    regions = materialize(regions)
-    likely = materialize(_likely_links(regions, classes, percent))
+    regions, crowd, likely = _candidates(classes, percent)
+    suspects = likely.select(F.explode(F.array("src", "dst")).alias("class"))
+    if crowd is not None:
+        suspects = suspects.unionByName(crowd.select("class"))
+    suspects = materialize(classes.select("class", "key", "place").join(suspects.distinct(), "class", "left_semi"))
+    texts = materialize(_texts(docs, suspects))
+    discard(suspects)
     if crowd is not None:
-        likely = materialize(_crowd_clusters(docs, crowd, classes, likely, width, percent))
+        likely = materialize(_crowd_clusters(texts, crowd, classes, likely, width, percent))
     clusters = component_labels(likely)
     clusters = materialize(clusters.withColumnRenamed("id", "class"))
-    found = clusters.join(classes.select("class", "key", "place", "load"), "class")
+    found = clusters.join(classes.select("class", "load"), "class")
     sizes = found.groupBy("component").agg(F.count("*").alias("members"), F.sum("load").alias("total"))
     fits = (F.col("members") <= REGION) & ((F.col("total") <= SHINGLES) | (F.col("members") == 2))
     found = found.join(sizes.select("component", fits.alias("fits")), "component")
-    small = found.where("fits").select(F.col("component").alias("unit"), "class", "key", "place")
-    large = found.where("NOT fits").join(regions, "class").select(F.col("region").alias("unit"), "class", "key", "place")
-    links = materialize(_confirmed_links(docs, small.unionByName(large), width, percent))
-    whole = materialize(found.where("NOT fits").select(F.col("component").alias("unit"), "class", "key", "place", "load"))
+    small = found.where("fits").select(F.col("component").alias("unit"), "class")
+    large = found.where("NOT fits").join(regions, "class").select(F.col("region").alias("unit"), "class")
+    links = materialize(_confirmed_links(texts, small.unionByName(large), width, percent))
+    whole = materialize(found.where("NOT fits").select(F.col("component").alias("unit"), "class", "load"))
     if not whole.isEmpty():
-        links = _whole_links(docs, whole, links, width, percent)
+        links = _whole_links(texts, whole, links, width, percent)
     labels = component_labels(links).select(F.col("id").alias("class"), "component")
+    for stored in (texts, clusters, whole, regions, likely):
+        discard(stored)
 
     rows = signed.select("doc_id", "place", "n_shingles", "class").join(labels, "class", "left")
     rows = rows.withColumn("component", F.coalesce("component", "class"))
     first = rows.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("first"), F.min_by("place", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "place"))).alias("first_place"))
-    discard(regions)
     # Stored, so that the join deals a component's rows to several tasks where they are many.
     rows = rows.join(materialize(first), "component", "left")
     component = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("first"))
