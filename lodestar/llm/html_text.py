@@ -2,14 +2,16 @@
 
 Every paragraph earns points for its length and its commas and passes them to its ancestors,
 the nearest ones most.  A container's points are discounted by the share of its text that lies
-in links; the best container and those of its siblings that score alike are the article.
-Menus, adverts, forms, comments and the like are left out before scoring.
+in links; the best container and those of its siblings that are not mostly links are the article.
+Menus, adverts, forms, comments and the like are left out before scoring.  A name such as
+``content-sidebar-wrap`` only hints at one: what bears it stays if it holds most of the page's points.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,13 +26,13 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)",
     re.S,
 )
-_NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
 _WORD = re.compile(r"[a-z]+")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = set("script style textarea title noscript template iframe svg math object".split())
-_DROPPED = set("nav footer aside form button select dialog menu head figcaption".split()) | _RAW
+_RAW = set("script style textarea title noscript template iframe svg object".split())
+_DROPPED = set("nav footer aside form button select dialog menu head".split()) | _RAW
 _BLOCKS = set(
-    "address article aside blockquote body center dd details dialog div dl dt fieldset figure footer form "
+    "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Words in a class, id or role that mark what is not the article.
@@ -40,6 +42,9 @@ _UNWANTED = set(
     "comment comments disqus reply replies share sharing social related recommended newsletter subscribe subscription "
     "signup login pagination pager search toolbar widget complementary contentinfo hidden skip".split()
 )
+# Words that say no more than the unwanted one beside them.
+_NEUTRAL = set("site page main top bottom left right side header block section box bar list item inner outer area primary secondary global text links link wrapper container".split())
+_MOSTLY_LINKS = 0.5
 # Open elements that a start tag ends: a list item ends the item before it, and so on.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = {"li": {"ul", "ol"}, "dd": {"dl"}, "dt": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
@@ -54,6 +59,7 @@ class _Element:
     parent: int
     dropped: bool
     link: bool
+    hinted: bool = False  # its name only hints at what is unwanted
     end: int = 0
     points: float = 0.0
     text: int = 0
@@ -66,19 +72,47 @@ class _Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
 
 
-def _unwanted(tag: str, attributes: str) -> bool:
+def _unwanted(tag: str, attributes: str) -> bool | None:
+    """Whether an element is none of the article; None if its name only hints at it."""
     if tag in _DROPPED:
         return True
-    for name, value in _NAMES.findall(attributes) if attributes else ():
+    hinted = False
+    for name, value in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
-        elif tag not in ("html", "body", "article", "main") and not _UNWANTED.isdisjoint(_WORD.findall(value)):
-            return True
-    return False
+        elif name in ("class", "id", "role") and tag not in ("html", "body", "article", "main"):
+            for token in value.split():
+                words = set(_WORD.findall(token))
+                if words & _UNWANTED:
+                    if words <= _UNWANTED | _NEUTRAL or tag not in _BLOCKS:
+                        return True
+                    hinted = True
+    return None if hinted else False
+
+
+def _dropped_hints(page: _Page, points: list[float]) -> set[int]:
+    """Elements with a hinting name that hold no more than half of all points outside others of their kind."""
+    elements = page.elements
+    hinted = [e.hinted for e in elements]
+    if not any(hinted):
+        return set()
+    own, nearest = [0.0] * len(elements), [0] * len(elements)
+    for i in range(1, len(elements)):
+        nearest[i] = i if hinted[i] else nearest[elements[i].parent]
+    for (holder, _, _), p in zip(page.blocks, points, strict=True):
+        own[nearest[holder]] += p
+    dropped = set()
+    for i in range(len(elements) - 1, 0, -1):
+        if hinted[i]:
+            if own[i] > sum(points) / 2:
+                own[nearest[elements[i].parent]] += own[i]
+            else:
+                dropped.add(i)
+    return dropped
 
 
 def _parse(source: str) -> _Page:
@@ -140,8 +174,9 @@ def _parse(source: str) -> _Page:
             continue
         parent = open_elements[-1]
         within = any(elements[i].tag in ("article", "main") for i in open_elements[-_REACH:])
-        dropped = elements[parent].dropped or _unwanted(tag, found[3]) or (tag == "header" and not within)
-        elements.append(_Element(tag, parent, dropped, elements[parent].link or tag == "a"))
+        unwanted = _unwanted(tag, found[3])
+        dropped = elements[parent].dropped or bool(unwanted) or (tag == "header" and not within)
+        elements.append(_Element(tag, parent, dropped, elements[parent].link or tag == "a", unwanted is None))
         if found[3].rstrip().endswith("/") and tag in _RAW:
             elements[-1].end = len(elements)
             continue
@@ -161,8 +196,15 @@ def main_text(source: str | None) -> str:
         return ""
     page = _parse(source)
     elements = page.elements
-    for holder, text, linked in page.blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+    earned = [(1 + t.count(",") + min(len(t) / 100, 3)) * (1 - linked / len(t)) for _, t, linked in page.blocks]
+    hints = _dropped_hints(page, earned)
+    if hints:
+        gone = [False] * len(elements)
+        for i in range(1, len(elements)):
+            gone[i] = i in hints or gone[elements[i].parent]
+        kept = [k for k, (holder, _, _) in enumerate(page.blocks) if not gone[holder]]
+        page.blocks, earned = [page.blocks[k] for k in kept], [earned[k] for k in kept]
+    for (holder, text, linked), points in zip(page.blocks, earned, strict=True):
         at, share = holder, 1.0
         while elements[at].tag in _PARTS:
             at = elements[at].parent
@@ -180,20 +222,30 @@ def main_text(source: str | None) -> str:
     best = max(range(len(elements)), key=lambda i: (score[i], i))
     if not score[best]:
         return ""
-    chosen = [
-        i
-        for i in range(len(elements))
-        if i == best or (best and elements[i].parent == elements[best].parent and score[i] >= max(score[best] / 5, 3))
+    parent = elements[best].parent
+    if parent >= 0 and elements[parent].tag in ("article", "main"):
+        return "\n".join(t for holder, t, _ in page.blocks if parent <= holder < elements[parent].end)
+    # The best container, what its parent says itself, and the siblings that are not mostly links.
+    spans = [
+        (i, e.end)
+        for i, e in enumerate(elements)
+        if i == best or (best and e.parent == parent and e.text and e.linked <= _MOSTLY_LINKS * e.text)
     ]
-    if best and elements[elements[best].parent].tag in ("article", "main"):
-        chosen = [elements[best].parent]  # a part of a marked article: take all of it
-    spans = [(i, elements[i].end) for i in chosen]
-    kept = [t for holder, t, _ in page.blocks if any(low <= holder < high for low, high in spans)]
-    return "\n".join(kept)
+    starts = [low for low, _ in spans]
+
+    def inside(holder: int) -> bool:
+        at = bisect_right(starts, holder) - 1
+        return at >= 0 and holder < spans[at][1]
+
+    return "\n".join(t for holder, t, linked in page.blocks if inside(holder) or (holder == parent and linked <= _MOSTLY_LINKS * len(t)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """One row per page: page_id, url, text and n_chars.  A null page has an empty text."""
+    """One row per page: page_id, url, text and n_chars.
+
+    A null or empty page has an empty text.  Repeated rows are each read, pages of any length whole,
+    and no pages give no rows.
+    """
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -51,6 +51,12 @@ def test_rules_and_aliases(spark):
         ("<body><div class=ad>Buy, now</div><div><p>Text, here<script>var a='</p>'</script></p></div><form>f, g, h</form>", "Text, here"),
         ("<!-- <p>no</p> --><p>1 < 2 & 3", "1 < 2 & 3"),
         ("plain", "plain"),
+        ('<p>See <a href="/p?id=ad">this report</a>, please, and more.</p>', "See this report, please, and more."),
+        ('<div data-id="menu"><p>Text, here.</p></div>', "Text, here."),
+        ("<div><h1>Head</h1><p>Intro.</p><div class='body'><p>Long, longer, longest text.</p><p>More, and more.</p></div><ul><li><a href=x>Other page</a></ul></div>", "Head\nIntro.\nLong, longer, longest text.\nMore, and more."),
+        ("<div class='content-sidebar-wrap'><div class=post><p>Text, of, all.</p></div><div class='right-sidebar'><p>Tags</p></div><div class='has-promo'><p>Buy</p></div></div>", "Text, of, all."),
+        ("<article><p>A, b.</p><figure><img><figcaption>A caption</figcaption></figure><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p></article>", "A, b.\nA caption\nSo x=1."),
+        ("<div>" * 3000 + "<p>Deep, down.", "Deep, down."),
         ("", ""),
         (None, ""),
         ("<p></p><div><a href=x>", ""),
@@ -65,6 +71,7 @@ def test_extraction_keeps_every_page(spark):
     rows = {r.url: r for r in extract_text(pages).collect()}
     assert rows["u"].n_chars == len(rows["u"].text) == 3999
     assert rows[None].text == "" and rows[None].n_chars == 0
+    assert extract_text(pages.limit(0)).count() == 0
 
 
 # Personal data made up for the test.
