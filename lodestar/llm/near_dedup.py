@@ -135,7 +135,7 @@ def _regions(classes: DataFrame, percent: int, first: int, last: int) -> tuple[D
 
 
 def _rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(class, region) for so many of each set's rarest shingles that similar sets share one.
+    """(class, load, region) for so many of each set's rarest shingles that similar sets share one.
 
     Sets at the wanted similarity have at least ``percent`` of either set in common, so under any
     one order of all shingles their first ones meet.  Shingles are ordered by counts in a hashed
@@ -162,10 +162,11 @@ def _rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 shingles = shingle_set(text, width)
                 enough = len(shingles) + percent * -len(shingles) // 100 + 1
                 found.append(shingles[np.lexsort((shingles, counts[shingles % _PLACES]))[:enough]])
-            owners = np.repeat(batch["class"].to_numpy(), [len(f) for f in found[1:]])
-            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(found).view(np.int64))], ["class", "region"])
+            sizes = [len(f) for f in found[1:]]
+            owners = [pa.array(np.repeat(batch[c].to_numpy(), sizes)) for c in ("class", "load")]
+            yield pa.RecordBatch.from_arrays([*owners, pa.array(np.concatenate(found).view(np.int64))], ["class", "load", "region"])
 
-    return texts.select("class", "text").mapInArrow(rarest, "class long, region long")
+    return texts.select("class", "load", "text").mapInArrow(rarest, "class long, load long, region long")
 
 
 def _meetings(crowds: DataFrame, labels: DataFrame) -> DataFrame:
@@ -236,13 +237,14 @@ def _crowd_clusters(texts: DataFrame, crowd: DataFrame, classes: DataFrame, link
     members = materialize(crowd.join(split.select("region"), "region").select("class").distinct())
     if members.isEmpty():
         return links
-    members = materialize(members.join(classes.select("class", "load"), "class"))
-    shared = materialize(_rare_shingles(texts.join(members.select("class"), "class", "left_semi"), width, percent))
-    sizes = shared.join(members.select("class", "load"), "class").groupBy("region")
+    members = members.join(classes.select("class", F.col("load").cast("long")), "class")
+    # The load goes with the shingles, which are many a member.
+    shared = materialize(_rare_shingles(texts.join(members, "class"), width, percent))
+    sizes = shared.groupBy("region")
     sizes = sizes.agg(F.count("*").alias("members"), F.sum("load").alias("total"), F.sum(F.xxhash64("class").cast("decimal(20)")).alias("who"))
     # Shingles with the same owners bring them together once.
     sizes = sizes.where("members > 1").groupBy("members", "total", "who").agg(F.min("region").alias("region"))
-    crowds = shared.join(sizes.select("region"), "region").join(members.select("class", "load"), "class")
+    crowds = shared.join(sizes.select("region"), "region")
     crowds = materialize(crowds.select(F.col("region").alias("unit"), "class", "load", F.lit(True).alias("met")))
     meetings = materialize(_meetings(crowds, labels))
     discard(shared)
