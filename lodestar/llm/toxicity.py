@@ -1,8 +1,8 @@
 """Toxicity behind disguised spelling: restore the text with a noisy-channel decoder, then score it.
 
 Writers hide words as ``1d10t``, ``i d i o t`` or ``idiooot``.  Every suspicious span is a
-lattice: each written sign may stand for several letters, a separator may stand for nothing,
-and a run of one letter for one or two.  A Viterbi search picks the likeliest letters under a
+lattice: each written sign may stand for several letters, a separator for nothing or for a real
+space, and a run of one letter for one or two.  A Viterbi search picks the likeliest letters under a
 character language model whose n-gram counts are gathered over all documents.  The restored
 words are scored by how strongly their beginnings mark labelled toxic texts, so inflected
 forms of a marked stem count too.
@@ -57,8 +57,10 @@ _EDGES = ".,;:?\"'()[]{}<>#%&*=/\\~^`-_ "
 _TAIL = re.compile(r"([^\w\s])\1*$")
 _ALPHABETIC = np.array([chr(i).isalpha() for i in range(0x10000)])
 _ALPHABETIC[0xFFFF] = False
+_ALPHANUMERIC = np.array([chr(i).isalnum() for i in range(0x10000)])
 _SIGN = np.zeros(0x10000, bool)
 _SIGN[[ord(c) for c in LEET]] = True
+_SPACE_COST = 1.0  # of reading a separator between lone letters as the end of a word
 _MIX = np.uint32(2654435761)
 
 
@@ -75,13 +77,16 @@ def _bucket(h: np.ndarray, salt: int) -> np.ndarray:
 
 
 def ngram_buckets(codes: np.ndarray) -> list[np.ndarray]:
-    """Hashed n-grams of orders 1 to ``ORDER`` whose letters follow each other in one word."""
+    """Hashed n-grams of orders 1 to ``ORDER`` within one word, its beginning and end included."""
     out, h, inside = [], codes, codes > 0
     for n in range(1, ORDER + 1):
         if n > 1:
             h = h[:-1] * np.uint32(0x01000193) + codes[n - 1 :]
-            inside = inside[:-1] & (codes[n - 1 :] > 0) if n > 2 else codes[1:] > 0
-        out.append(_bucket(h[inside], n))
+            before = inside[:-1]
+            inside = before & (codes[n - 1 :] > 0) if n > 2 else codes[1:] > 0
+            out.append(_bucket(h[inside | before], n))
+        else:
+            out.append(_bucket(h[:-1][inside[:-1] | inside[1:]], n))  # a 0 before a letter stands for the word
     return out
 
 
@@ -114,8 +119,10 @@ def _looks_disguised(text: str) -> bool:
         return True
     if (letter[2:] & (codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2])).any():
         return True
-    between = ~letter[1:-1] & letter[:-2] & letter[2:]
-    return bool((between[:-2] & between[2:]).any())
+    # Three lone letters with at most two separators between them.
+    gap = np.diff(np.flatnonzero(_ALPHANUMERIC[codes]), prepend=-9, append=len(codes) + 9)
+    apart, close = gap > 1, (gap == 2) | (gap == 3)
+    return bool((apart[:-3] & close[1:-2] & close[2:-1] & apart[3:]).any())
 
 
 class Decoder:
@@ -144,7 +151,7 @@ class Decoder:
             for start in range(len(history)):
                 context = history[start:]
                 seen = self._count(context + letter)
-                if seen > 0 and context.strip():
+                if seen > 0:
                     value = penalty - np.log(seen / max(self._count(context), seen))
                     break
                 penalty += 0.9
@@ -165,6 +172,8 @@ class Decoder:
                 options = [(x * k, 0.5 * k) for x in LEET[sign] for k in range(1, min(length, 2) + 1)]
             if not sign.isalnum():
                 options.append(("", 2.0 if sign in LEET else 0.0))
+            if sign == " ":
+                options.append((" ", _SPACE_COST))
             if not options:
                 options = [("", 4.0)]
             grown: dict[str, tuple[float, str]] = {}
@@ -173,7 +182,7 @@ class Decoder:
                     h, c = history, cost + price
                     for letter in letters:
                         c += self._cost(h, letter)
-                        h = (h + letter)[-(ORDER - 1) :]
+                        h = (h + letter)[-(ORDER - 1) :] if letter != " " else " "
                     if h not in grown or c < grown[h][0]:
                         grown[h] = (c, text + letters)
             paths = grown
@@ -184,7 +193,7 @@ class Decoder:
         tail = _TAIL.search(core)
         if tail and (len(tail[0]) > 2 or tail[1] == "!"):
             core = core[: tail.start()].rstrip(_EDGES)
-        if len(core) > 40 or not (_DISGUISED.search(core) or _STRETCHED.search(core)):
+        if not (_DISGUISED.search(core) or _STRETCHED.search(core)):
             return word
         return self.decode(core)
 
@@ -193,7 +202,7 @@ class Decoder:
         if not _looks_disguised(text):
             return text
         if _SPACED.search(text):
-            text = _SPACED.sub(lambda m: self.decode(m[0]) if len(m[0]) <= 120 else m[0], text)
+            text = _SPACED.sub(lambda m: self.decode(m[0]), text)
         stretched = _STRETCHED.search(text) is not None
         changed = {}
         for word in set(text.split()):

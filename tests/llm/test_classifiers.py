@@ -61,12 +61,24 @@ def test_quality_filter_keeps_all_columns(spark, tables):
 
 
 # Disguised words made up for the test.
-@pytest.mark.parametrize("written", ["1d10t", "i d i o t", "i.d.i.o.t", "idiooooot", "1DI0T"])
+@pytest.mark.parametrize("written", ["1d10t", "i d i o t", "i  d  i  o  t", "i d 1 0 t", "i.d.i.o.t", "idiooooot", "1DI0T"])
 def test_decoder_restores_disguised_words(written):
+    decoder = _decoder()
+    assert decoder.restore(f"you {written} said").lower() == "you idiot said"
+    assert decoder.restore("the other lot, said it") == "the other lot, said it"
+
+
+def test_decoder_finds_words_in_spaced_sentences():
+    decoder = _decoder()
+    assert decoder.restore("a i d i o t") == "a idiot"
+    sentence = "the other idiot said it to them " * 20
+    assert decoder.restore(" ".join(sentence.replace(" ", ""))).split() == sentence.split()
+    assert decoder.restore("1d10t" * 100) == "idiot" * 100
+
+
+def _decoder():
     counts = np.zeros(toxicity.BUCKETS)
-    for text in ["you idiot said the other idiot to them", "the old lot is ill and dull", "it is a riot"] * 20:
+    for text in ["you idiot said the other idiot to them", "the old lot is ill and dull", "it is a riot", "a idiot"] * 20:
         for buckets in toxicity.ngram_buckets(toxicity._codes(text)):
             np.add.at(counts, buckets, 1)
-    decoder = toxicity.Decoder(counts)
-    assert decoder.restore(f"you {written} said").lower() == "you idiot said"
-    assert decoder.restore("the other lot, said it") == "the other lot, said it"
+    return toxicity.Decoder(counts)
