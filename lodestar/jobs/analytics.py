@@ -9,6 +9,7 @@ from lodestar.plans import approximate as AP
 from lodestar.plans import baskets as B
 from lodestar.plans import customers as C
 from lodestar.plans import models as M
+from lodestar.plans import places as P
 from lodestar.plans import planning as PL
 from lodestar.plans import sampling as S
 from lodestar.session import materialize, scratch_path
@@ -87,3 +88,7 @@ def daily_shipping_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return PL.product_abc_classes(common.current(spark, folder).select("product_id", "sales"))
+
+
+def nearby_warehouse_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return P.nearby_warehouse_locations(common.current(spark, folder).select("latitude", "longitude", "sales"))
