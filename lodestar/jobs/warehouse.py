@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.jobs import common
+from lodestar.operators import dependencies
 from lodestar.operators.cleaning import fill_missing_strings
 from lodestar.plans import order_lines as ol
 from lodestar.plans.history import attribute_history
 from lodestar.plans.history import order_line_changes as line_changes
+from lodestar.plans.history import sales_restatement_by_month as sales_restatement
 from lodestar.session import materialize
 
 
@@ -91,3 +93,15 @@ def product_dim_history(spark: SparkSession, folder: str) -> DataFrame:
 def order_line_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields of re-sent order lines changed, when, from what and to what."""
     return line_changes(common.feed(spark, folder), common.fields(spark, folder))
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which dimension attributes determine others: what to split or merge, and which IDs are keys."""
+    members = {a for spec in ol.DIMENSIONS for a in spec.attrs}
+    attrs = [f.clean_name for f in common.fields(spark, folder) if f.clean_name in members]
+    return dependencies.column_dependencies(common.clean(spark, folder), attrs)
+
+
+def sales_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sales of each order month still changed after its end."""
+    return sales_restatement(common.feed(spark, folder), common.fields(spark, folder))

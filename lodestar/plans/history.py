@@ -17,8 +17,10 @@ from lodestar.functions.parsing import (
 )
 from lodestar.operators.cleaning import FieldSpec
 from lodestar.operators.keys import assign_dense_keys
+from lodestar.functions.sums import exact_sum
 from lodestar.operators.timelines import first_of_runs
-from lodestar.plans.order_lines import ZIPCODE_COLUMNS
+from lodestar.plans.order_lines import VERSION_COLUMNS, ZIPCODE_COLUMNS, finish_clean_lines, versioned_lines
+from lodestar.plans.reports import dated_lines, month_of, ratio
 
 _READERS = {"int": parse_int_sql, "double": parse_double_sql, "timestamp": parse_timestamp_sql}
 
@@ -75,3 +77,43 @@ def order_line_changes(feed: DataFrame, fields: Sequence[FieldSpec], extra: Sequ
 
     changes = F.explode(F.array_compact(F.array(*[change(c, k) for c, k in kinds.items()]))).alias("c")
     return versions.select("order_item_id", "changed_at", changes).select("order_item_id", "changed_at", "c.*")
+
+
+def sales_restatement_by_month(feed: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame:
+    """The sales of each order month as they were known at the end of every later month.
+
+    Late and corrected lines change the sales of months that are over.  Per order month there is one
+    row for each report month, from the first that knew a line of it to the last with arrivals:
+    ``lines``, ``sales``, and ``final_share``, their share of the sales known last (NULL if those are 0).
+    A line counts in its latest version received by then; an older version that arrives late
+    replaces nothing.  Lines without an id, order date or time of arrival are left out.
+
+    A line's versions are reduced to one per month of arrival first.  Each change then takes the
+    old version away and adds the new one, so the work grows with changes, not with months.
+    """
+    lines = finish_clean_lines(versioned_lines(feed, fields).where("order_item_id IS NOT NULL AND received_at IS NOT NULL"))
+    version = F.struct(*VERSION_COLUMNS, "order_date", "sales").alias("version")
+    monthly = lines.groupBy("order_item_id", month_of(F.to_date("received_at")).alias("report_month")).agg(F.max(version).alias("version"))
+    by_line = Window.partitionBy("order_item_id").orderBy("report_month")
+    known = monthly.withColumn("version", F.max("version").over(by_line.rowsBetween(Window.unboundedPreceding, 0)))
+    known = known.withColumn("before", F.lag("version").over(by_line)).where("NOT version <=> before")
+    sides = F.array(
+        F.struct(F.lit(1).alias("lines"), F.col("version.order_date"), F.col("version.sales")),
+        F.when(F.col("before").isNotNull(), F.struct(F.lit(-1).alias("lines"), F.col("before.order_date"), (-F.col("before.sales")).alias("sales"))),
+    )
+    changes = dated_lines(known.select("report_month", F.explode(F.array_compact(sides)).alias("c")).select("report_month", "c.*"))
+    changes = changes.groupBy(month_of(F.col("order_day")).alias("order_month"), "report_month").agg(
+        F.sum("lines").alias("lines"), exact_sum("sales").alias("sales")
+    )
+
+    last = feed.agg(month_of(F.to_date(F.max("received_at")))).first()[0]
+    months = F.sequence(F.min("report_month"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    calendar = changes.groupBy("order_month").agg(months.alias("months")).select("order_month", F.explode("months").alias("report_month"))
+    upto = Window.partitionBy("order_month").orderBy("report_month").rowsBetween(Window.unboundedPreceding, 0)
+    known_sales = F.coalesce(exact_sum("sales", upto), F.lit(0.0))
+    known_lines = F.coalesce(F.sum("lines").over(upto), F.lit(0))
+    totals = calendar.join(changes, ["order_month", "report_month"], "left").select(
+        "order_month", "report_month", known_lines.alias("lines"), known_sales.alias("sales")
+    )
+    final = F.max_by("sales", "report_month").over(Window.partitionBy("order_month"))
+    return totals.withColumn("final_share", ratio(F.col("sales"), final))

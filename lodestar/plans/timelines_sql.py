@@ -6,7 +6,7 @@ tests compare both.
 
 from __future__ import annotations
 
-from lodestar.plans.order_lines_sql import _TOKENS, CURRENT_LINES_CTE, FEED_FIELDS, NORMALIZED_LINES_CTE, _int, _typed
+from lodestar.plans.order_lines_sql import _TOKENS, CURRENT_LINES_CTE, FEED_FIELDS, NORMALIZED_LINES_CTE, _finish, _int, _typed
 
 _NEVER = "TIMESTAMP '1900-01-01 00:00:00'"
 
@@ -73,6 +73,28 @@ SELECT CAST(row_number() OVER (ORDER BY product_id, extracted_at) AS INTEGER) AS
        extracted_at AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM periods"""
 
+# The current lines are picked anew for every month.
+SALES_RESTATEMENT_BY_MONTH_SQL = f"""
+WITH {NORMALIZED_LINES_CTE},
+received AS (SELECT * FROM normalized WHERE order_item_id IS NOT NULL),{_finish("received", ", extracted_at, received_at AS arrived, source_file")},
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(received_at)), date_trunc('month', max(received_at)), INTERVAL 1 MONTH)) AS DATE) AS report_month
+  FROM order_feed),
+picked AS (
+  SELECT report_month, arg_max(order_date, (extracted_at, arrived, source_file)) AS order_date,
+         arg_max(sales, (extracted_at, arrived, source_file)) AS sales
+  FROM months JOIN finished ON arrived < report_month + INTERVAL 1 MONTH GROUP BY report_month, order_item_id),
+known AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, report_month, count(*) AS lines, sum(CAST(sales AS DECIMAL(38,5))) AS sales
+  FROM picked WHERE order_date <> {_NEVER} GROUP BY ALL),
+spans AS (SELECT order_month, min(report_month) AS since FROM known GROUP BY ALL),
+every_month AS (
+  SELECT s.order_month, m.report_month, coalesce(k.lines, 0) AS lines, CAST(coalesce(k.sales, 0) AS DOUBLE) AS sales
+  FROM spans s JOIN months m ON m.report_month >= s.since LEFT JOIN known k ON k.order_month = s.order_month AND k.report_month = m.report_month)
+SELECT *, sales / nullif(last_value(sales) OVER (PARTITION BY order_month ORDER BY report_month
+       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS final_share
+FROM every_month"""
+
 
 def _field(raw: str, kind: str) -> str:
     text = f"nullif(trim(CASE WHEN \"{raw}\" IN ({_TOKENS}) THEN NULL ELSE \"{raw}\" END, ' '), '')"

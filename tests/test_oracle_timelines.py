@@ -16,6 +16,11 @@ CASES = {
 }
 
 
+def test_restated_sales_match_lines_picked_anew_each_month(spark, data_dir):
+    d = os.path.join(data_dir, "sf0.01")
+    assert_same(warehouse.sales_restatement_by_month(spark, d), duck(d), S.SALES_RESTATEMENT_BY_MONTH_SQL)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_independent_sql(spark, data_dir, folder, name):

@@ -310,3 +310,23 @@ def test_refresh_straight_from_csv_extracts(spark, make_feed):
     for name in (r.table_name for r in counts.collect()):
         assert _rows(sinks[0].read(spark, name)) == _rows(sinks[1].read(spark, name)), name
     assert sinks[1].read(spark, "product_dim").where(F.col("product_name") == 'Kite, "red"').count() == 1
+
+
+def test_sales_are_restated_when_corrections_arrive(spark, make_feed):
+    def version(item, month, sales, extracted, order_date="1/5/2018 3:07"):
+        return {"order_item_id": item, "sales": sales, "order_date_dateorders": order_date,
+                "extracted_at": dt.datetime(2018, extracted, 1), "received_at": dt.datetime(2018, month, 28)}
+
+    folder = make_feed(
+        version("1", 2, "20", 2), version("1", 4, "30", 4), version("1", 5, "99", 3),  # the last one arrives too late to count
+        version("2", 2, "10", 2), version("2", 4, "10", 4, "2/5/2018 3:07"),  # moves to another order month
+        version("3", 4, "7", 4, None), version(None, 6, "5", 6),
+    )
+    day = dt.date
+    assert _rows(warehouse_jobs.sales_restatement_by_month(spark, folder)) == [
+        (day(2018, 1, 1), day(2018, 2, 1), 2, 30.0, 1.0), (day(2018, 1, 1), day(2018, 3, 1), 2, 30.0, 1.0),
+        (day(2018, 1, 1), day(2018, 4, 1), 1, 30.0, 1.0), (day(2018, 1, 1), day(2018, 5, 1), 1, 30.0, 1.0),
+        (day(2018, 1, 1), day(2018, 6, 1), 1, 30.0, 1.0),
+        (day(2018, 2, 1), day(2018, 4, 1), 1, 10.0, 1.0), (day(2018, 2, 1), day(2018, 5, 1), 1, 10.0, 1.0),
+        (day(2018, 2, 1), day(2018, 6, 1), 1, 10.0, 1.0),
+    ]
