@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ def load_piece_model() -> bytes:
 
 
 def surrogate_key() -> str:
-    """The secret that surrogates depend on, from ``SURROGATE_KEY``."""
-    return os.environ.get("SURROGATE_KEY", "lodestar")
+    """The secret that surrogates depend on: ``SURROGATE_KEY``, or a random one for this run alone."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:

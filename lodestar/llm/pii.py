@@ -1,9 +1,10 @@
 """Personal data replaced by surrogates of the same kind.
 
 Entities are found by patterns: e-mail addresses, phone numbers, payment cards, IP addresses,
-IBANs, national ids, long hexadecimal secrets, and names behind a form of address.  Each distinct value gets a
-surrogate from a keyed hash, so one person stays one person over all documents, while nobody
-without the key can go back.  Surrogates keep type and format: separators, letter case, script, a
+IBANs, national ids, long hexadecimal secrets, and names behind a form of address or title.  Where a
+text names someone that way, the bare surname elsewhere in that text counts too.  Each distinct
+value gets a surrogate from a keyed hash, so one person stays one person over all documents, while
+nobody without the key can go back.  Surrogates keep type and format: separators, letter case, script, a
 card's checksum, and the gender that the form of address tells.
 
 Surrogates are checked for collisions: where two values got the same one, or one equals a real
@@ -25,26 +26,34 @@ from lodestar.session import discard, materialize
 # Forms of address by gender.
 MALE = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "Господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "Госпожа")
-_TITLE = "|".join(MALE + FEMALE)
-_NAME = r"\p{Lu}[\p{L}'’-]{1,30}+"
+# Titles that tell no gender.
+NEUTRAL = ("Dr", "Prof", "Professor", "Doktor", "Docteur", "Доктор", "доктор", "Профессор", "профессор")
+_TITLE = "|".join(sorted(MALE + FEMALE + NEUTRAL, key=len, reverse=True))
+# Two characters or more; an apostrophe with a single letter, as in a genitive, is no part of a name.
+_NAME = r"(?=.[\p{L}'’-])\p{Lu}\p{L}*+(?:-\p{L}++|['’]\p{L}{2,}+)*+"
+PERSON = ("surname", "given", "given_male", "given_female")
 _B, _E = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\p{L}\p{N}]|\.\d)",
     "iban": _B + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _E,
-    "secret": _B + r"(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{24,128}" + _E,
+    "secret": _B + r"(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{24,}+" + _E,
     "card": _B + r"(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3\d{3}([ -]?)\d{6}\2\d{5}|\d{13,19})" + _E,
     "national_id": _B + r"\d{3}-\d{2}-\d{4}" + _E,
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})" + _E,
+    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+    r"|0[1-9](?:[ .-]\d{2}){4}|\(?0\d{2,4}\)?(?: ?[/-] ?| )\d{5,8})" + _E,  # national numbers: French, German
     "person": _B + rf"(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
 # Groups are numbered over the whole pattern, so the card's back references move by one.
 ENTITY = "(" + "|".join(PATTERNS.values()) + ")"
 ENTITY = ENTITY.replace(r"\2", r"\3").replace(r"\1", r"\2")
 
+# A word that may be a surname without its form of address.
+BARE_NAME = f"({_B}{_NAME}{_E})"
+
 # What every entity has at least: a digit, an @ or a form of address.  Rules out most texts fast.
-HINT = rf"[0-9@]|(?=[MHSFгГ])(?:{_TITLE})"
+HINT = rf"[0-9@]|(?=[{''.join(sorted({t[0] for t in MALE + FEMALE + NEUTRAL}))}])(?:{_TITLE})"
 
 # Syllables of surrogate words, and the endings that show gender, by script.
 _SYLLABLES = {
@@ -115,7 +124,7 @@ def _surrogate(key: str) -> Column:
         word = _word(seed, script, F.lit(3) + F.least("attempt", F.lit(20)))
         for gender in ("male", "female"):
             out = out.when(written & (kind == f"given_{gender}"), F.concat(word, F.lit(_ENDINGS[script, gender])))
-        out = out.when(written & (kind == "surname"), word)
+        out = out.when(written & kind.isin("surname", "given"), word)
     return out.otherwise(digits)
 
 
@@ -130,7 +139,7 @@ def _atoms(entities: DataFrame) -> DataFrame:
     kind = _kind(entity)
     words = F.split(entity, " ")
     title = F.regexp_replace(words[0], r"\.$", "")
-    given = F.when(title.isin(*FEMALE), F.lit("given_female")).otherwise(F.lit("given_male"))
+    given = F.when(title.isin(*FEMALE), "given_female").when(title.isin(*MALE), "given_male").otherwise("given")
     person = F.transform(
         F.slice(words, F.lit(2), F.size(words) - 1),
         lambda w, i: F.struct(F.when(i == F.size(words) - 2, F.lit("surname")).otherwise(given).alias("kind"), F.lower(w).alias("value")),
@@ -146,10 +155,15 @@ def _atoms(entities: DataFrame) -> DataFrame:
     return parts.select("entity", F.col("pos").alias("place"), "col.kind", "col.value")
 
 
+def _dealt(distinct: DataFrame) -> DataFrame:
+    """Distinct values over all cores: they are few bytes, but rewriting each takes long."""
+    return distinct.repartition(distinct.sparkSession.sparkContext.defaultParallelism, *distinct.columns)
+
+
 def _distinct_surrogates(atoms: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate): no surrogate twice in a kind, and none that is a real value."""
     real = atoms.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
-    drawn = materialize(atoms.select("kind", "value").distinct().withColumn("attempt", F.lit(0)))
+    drawn = materialize(_dealt(atoms.select("kind", "value").distinct()).withColumn("attempt", F.lit(0)))
     while True:
         named = drawn.withColumn("surrogate", _surrogate(key))
         same = Window.partitionBy("kind", "surrogate").orderBy("attempt", "value")
@@ -175,13 +189,13 @@ def _in_format(entity: Column, surrogate: Column) -> Column:
 
 def surrogate_table(found: DataFrame, key: str) -> DataFrame:
     """(entity, surrogate) for the distinct entities of ``found``."""
-    atoms = materialize(_atoms(materialize(found.select("entity").distinct())).where(F.col("kind").isNotNull()))
+    atoms = materialize(_atoms(materialize(_dealt(found.select("entity").distinct()))).where(F.col("kind").isNotNull()))
     named = atoms.join(_distinct_surrogates(atoms, key), ["kind", "value"])
     entity, surrogate = F.col("entity"), F.col("surrogate")
     word = F.element_at(F.split(entity, " "), F.col("place") + 2)
     word = F.when(F.length(word) > 1, word)
     written = (
-        F.when(F.col("kind").isin("surname", "given_male", "given_female"), F.when(word == F.upper(word), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
+        F.when(F.col("kind").isin(*PERSON), F.when(word == F.upper(word), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
         .when(F.col("kind").isin("card", "phone", "national_id", "iban"), _in_format(entity, surrogate))
         .when((entity == F.upper(entity)) & (F.col("kind") != "ip"), F.upper(surrogate))
         .otherwise(surrogate)
@@ -189,7 +203,7 @@ def surrogate_table(found: DataFrame, key: str) -> DataFrame:
     parts = named.select("entity", "kind", F.struct("place", written.alias("written")).alias("part"))
     whole = parts.groupBy("entity").agg(F.sort_array(F.collect_list("part")).alias("parts"), F.min("kind").alias("kind"))
     text = F.array_join("parts.written", " ")
-    person = F.col("kind").isin("surname", "given_male", "given_female")
+    person = F.col("kind").isin(*PERSON)
     titled = F.concat(F.element_at(F.split(entity, " "), 1), F.lit(" "), text)
     return whole.select("entity", F.when(person, titled).otherwise(text).alias("surrogate"))
 
@@ -198,6 +212,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents, all columns kept, with each entity in ``text`` replaced by its surrogate.
 
     Texts without an entity, null and empty ones included, stay as they are, to the character.
+    Repeated rows stay repeated and get the same surrogates; texts of any length are read whole, and
+    an empty table stays empty.
     """
     text = F.col("text")
     holds = F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
@@ -207,9 +223,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     pairs = materialize(texts.dropDuplicates(["__text"]).select("__text", F.explode("entities").alias("entity")))
     mapping = materialize(surrogate_table(pairs, key))
     known = pairs.join(mapping, "entity").groupBy("__text")
-    known = known.agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__map"))
+    surname = F.struct(*[F.element_at(F.split(c, " "), -1).alias(c) for c in ("entity", "surrogate")])
+    known = known.agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__map"),
+        F.map_from_entries(F.collect_set(F.when(F.col("entity").rlike(rf"\A(?:{_TITLE})\.? "), surname))).alias("__names"),
+    )
+
+    def without_names(piece: Column) -> Column:
+        """Text between entities, with the surnames that the text's entities tell replaced."""
+        names = F.regexp_extract_all(piece, F.lit(BARE_NAME), F.lit(1))
+        changed = F.zip_with(F.split(piece, BARE_NAME, -1), names, lambda rest, n: F.concat(rest, F.coalesce(F.col("__names")[n], n, F.lit(""))))
+        return F.when(F.size("__names") > 0, F.array_join(changed, "")).otherwise(piece)
+
     between = F.split("text", ENTITY, -1)
-    joined = F.zip_with(between, found, lambda piece, e: F.concat(piece, F.coalesce(F.col("__map")[e], e, F.lit(""))))
+    joined = F.zip_with(between, found, lambda piece, e: F.concat(without_names(piece), F.coalesce(F.col("__map")[e], e, F.lit(""))))
     columns = [F.array_join(joined, "").alias("text") if c == "text" else F.col(c) for c in docs.columns]
     changed = docs.where(holds).withColumn("__text", F.md5("text")).join(materialize(known), "__text").select(*columns)
     return docs.where(~holds).unionByName(changed)

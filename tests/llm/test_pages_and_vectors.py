@@ -104,6 +104,37 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert [r.text for r in rows[3:]] == [None, "", "Version 1.2.3 of 2024-01-02.\n  "]
 
 
+# People and numbers made up for the test, one text in each language of a corpus.
+PERSONAL = [
+    ("Dr. Ann O'Hara-Voss met Mr Finchley. Finchley's sister called O'Hara-Voss; finches sang.", ["Ann", "O'Hara", "Voss", "Finchley"]),
+    ("Herr Doblinger wohnt hier, Tel. 030 12345678 oder 0171/2345678. Doblinger kommt am 01.02.2024.", ["Doblinger", "12345678", "2345678"]),
+    ("Madame Clairvault habite ici: 01 23 45 67 89. Clairvault arrive.", ["Clairvault", "23 45 67"]),
+    ("Señora Quintanar llama al +34 612 345 678. Quintanar espera.", ["Quintanar", "612 345"]),
+    ("Господин Ветлугин пришёл. Ветлугин ушёл.", ["Ветлугин"]),
+    ("key " + "0a1b2c3d" * 40, ["0a1b2c3d0a"]),
+]
+
+
+def test_no_original_value_stays(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(PERSONAL)], "doc_id int, text string")
+    texts = [r.text for r in pii.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    for text, (_, values) in zip(texts, PERSONAL, strict=True):
+        assert not [v for v in values if v in text], text
+    new = texts[0].split("met Mr ")[1].split(".")[0]
+    assert f". {new}'s sister called " in texts[0] and texts[0].endswith("; finches sang.")
+    assert texts[1].endswith(" kommt am 01.02.2024.")
+
+
+def test_surrogates_of_empty_repeated_and_long_texts(spark):
+    long = "word " * 200_000 + "Mr Finchley"  # made up
+    rows = [(1, long), (1, long), (2, ""), (3, None), (4, "Finchley Road")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    out = pii.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert out[0] == out[1] and out[0].text.startswith("word " * 200_000 + "Mr ") and "Finchley" not in out[0].text
+    assert [r.text for r in out[2:]] == ["", None, "Finchley Road"]
+    assert pii.replace_personal_data(docs.limit(0), "key").count() == 0
+
+
 def test_surrogates_stay_distinct(spark):
     # Seven digits to draw for 3,000 numbers, each of which is itself a number of the table.
     docs = spark.createDataFrame([(i, f"+1 555 {i:04d}") for i in range(3000)], "doc_id long, text string")
