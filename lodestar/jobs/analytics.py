@@ -8,6 +8,7 @@ from lodestar.jobs import common
 from lodestar.plans import approximate as AP
 from lodestar.plans import baskets as B
 from lodestar.plans import customers as C
+from lodestar.plans import hotspots as H
 from lodestar.plans import models as M
 from lodestar.plans import places as P
 from lodestar.plans import planning as PL
@@ -92,3 +93,7 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearby_warehouse_locations(spark: SparkSession, folder: str) -> DataFrame:
     return P.nearby_warehouse_locations(common.current(spark, folder).select("latitude", "longitude", "sales"))
+
+
+def late_delivery_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return H.late_delivery_hotspots(_current(spark, folder, *H.ATTRIBUTES, "is_late"))

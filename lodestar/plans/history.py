@@ -19,7 +19,7 @@ from lodestar.operators.cleaning import FieldSpec
 from lodestar.operators.keys import assign_dense_keys
 from lodestar.functions.sums import exact_sum
 from lodestar.operators.timelines import first_of_runs
-from lodestar.plans.order_lines import VERSION_COLUMNS, ZIPCODE_COLUMNS, finish_clean_lines, versioned_lines
+from lodestar.plans.order_lines import VERSION_COLUMNS, ZIPCODE_COLUMNS, feed_line_id, finish_clean_lines, versioned_lines
 from lodestar.plans.reports import dated_lines, month_of, ratio
 
 _READERS = {"int": parse_int_sql, "double": parse_double_sql, "timestamp": parse_timestamp_sql}
@@ -56,7 +56,7 @@ def order_line_changes(feed: DataFrame, fields: Sequence[FieldSpec], extra: Sequ
     line = next(f for f in fields if f.clean_name == "order_item_id")
     kinds = {f.raw_header: "zipcode" if f.clean_name in ZIPCODE_COLUMNS else f.clean_type for f in fields if f is not line}
     kinds |= {c: "string" for c in extra}
-    number = F.expr(parse_int_sql(standardize_text_sql(sql_name(line.raw_header)))).alias("order_item_id")
+    number = feed_line_id(fields).alias("order_item_id")
     resent = feed.select(number, "extracted_at").groupBy("order_item_id")
     resent = resent.agg(F.min("extracted_at").alias("low"), F.max("extracted_at").alias("high")).where("low < high").select("order_item_id")
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions import sql_name
+from lodestar.functions.parsing import parse_int_sql, standardize_text_sql
 from lodestar.operators.cleaning import (
     FieldSpec,
     drop_duplicate_rows,
@@ -87,6 +89,7 @@ VERSION_COLUMNS: tuple[str, ...] = ("extracted_at", "received_at", "source_file"
 ZIPCODE_COLUMNS = ("zipcode_wh", "shipping_zipcode")
 COUNTRY_REPLACEMENTS = {"EE. UU.": "United States"}
 PROFIT_COLUMNS = ("profit_per_order", "profit_ratio")
+SENTINEL_TEXT = "-1"
 SENTINEL_TIMESTAMP = "1900-01-01 00:00:00"
 CALENDAR_START = "2010-01-01"
 CALENDAR_END = "2025-12-31"
@@ -130,7 +133,7 @@ def finish_clean_lines(normalized: DataFrame) -> DataFrame:
     Text NULL, '', 'null' and 'NaN' become '-1'; NULL timestamps become 1900-01-01;
     the six measures are imputed in order; missing profit values become 0.
     """
-    out = fill_missing_strings(normalized)
+    out = fill_missing_strings(normalized, SENTINEL_TEXT)
     out = fill_missing_timestamps(out, SENTINEL_TIMESTAMP)
     out = impute_measures(out, ORDER_MEASURE_RULES)
     return fill_constants(out, {c: 0.0 for c in PROFIT_COLUMNS})
@@ -145,6 +148,12 @@ def clean_order_lines(feed: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame
     return finish_clean_lines(drop_duplicate_rows(normalized))
 
 
+def feed_line_id(fields: Sequence[FieldSpec]) -> Column:
+    """The order_item_id of a raw feed row, read without cleaning its other fields."""
+    raw = next(f.raw_header for f in fields if f.clean_name == "order_item_id")
+    return F.expr(parse_int_sql(standardize_text_sql(sql_name(raw))))
+
+
 def versioned_lines(feed: DataFrame, fields: Sequence[FieldSpec]) -> DataFrame:
     """Normalized lines with their landing metadata (extracted_at, received_at, source_file)."""
     return normalize_order_fields(feed, fields, keep=VERSION_COLUMNS)

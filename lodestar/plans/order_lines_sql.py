@@ -176,18 +176,22 @@ CLEAN_LINES_CTE = NORMALIZED_LINES_CTE + f""",
 deduplicated AS (SELECT DISTINCT {_cols} FROM normalized)""" + "," + _finish("deduplicated") + f""",
 clean_lines AS (SELECT {_cols} FROM finished)"""
 
-# The latest version of every order line, cleaned, with extracted_at.
-CURRENT_LINES_CTE = NORMALIZED_LINES_CTE + f""",
+
+def latest_lines(extra: str, condition: str = "true") -> str:
+    """CTEs that end in ``finished``: the latest version of every line among the rows that meet a condition."""
+    return f"""
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY order_item_id
     ORDER BY extracted_at DESC NULLS LAST, received_at DESC NULLS LAST, source_file DESC NULLS LAST, {_order_rest}
   ) AS version_rank
-  FROM normalized WHERE order_item_id IS NOT NULL
+  FROM normalized WHERE order_item_id IS NOT NULL AND {condition}
 ),
-latest AS (SELECT * EXCLUDE (version_rank) FROM ranked WHERE version_rank = 1)""" + "," + _finish(
-    "latest", ", extracted_at"
-) + f""",
+latest AS (SELECT * EXCLUDE (version_rank) FROM ranked WHERE version_rank = 1),""" + _finish("latest", extra)
+
+
+# The latest version of every order line, cleaned, with extracted_at.
+CURRENT_LINES_CTE = NORMALIZED_LINES_CTE + "," + latest_lines(", extracted_at") + f""",
 current_lines AS (SELECT {_cols}, extracted_at FROM finished)"""
 
 NORMALIZE_ORDER_FIELDS_SQL = f"WITH {NORMALIZED_LINES_CTE}\nSELECT {_cols} FROM normalized"

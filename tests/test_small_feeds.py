@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.jobs import analytics, feed_audit, reports, star
+from lodestar.jobs import analytics, feed_audit, loading, reports, star
 from lodestar.jobs import warehouse as warehouse_jobs
+from lodestar.plans import privacy
 from lodestar.plans.feed_audit import MissingFeedColumns
 from lodestar.session import scratch_path
 from lodestar.sources import warehouse
@@ -330,3 +331,68 @@ def test_sales_are_restated_when_corrections_arrive(spark, make_feed):
         (day(2018, 2, 1), day(2018, 4, 1), 1, 10.0, 1.0), (day(2018, 2, 1), day(2018, 5, 1), 1, 10.0, 1.0),
         (day(2018, 2, 1), day(2018, 6, 1), 1, 10.0, 1.0),
     ]
+
+
+def test_withdrawn_files_give_way_to_earlier_versions(spark, make_feed):
+    later = {"source_file": "b.csv", "extracted_at": dt.datetime(2018, 3, 1), "received_at": dt.datetime(2018, 3, 2)}
+    folder = make_feed(
+        {}, {"order_item_id": "2"},
+        later | {"sales": "30"}, later | {"order_item_id": "3", "sales": "40"},  # two lines landed where three were announced
+        later | {"order_item_id": "4", "source_file": "c.csv"},  # announced twice, right once
+    )
+    announced = [(1, "a.csv", 2), (2, "b.csv", 3), (3, "c.csv", 9), (4, "c.csv", 1), (5, "d.csv", 1)]
+    spark.createDataFrame(announced, "file_id bigint, source_file string, declared_rows bigint").write.parquet(f"{folder}/feed_files.parquet")
+    target = scratch_path(spark, "withdrawal")
+    store = warehouse.SwitchedWarehouse(target)
+
+    def stored():
+        return _rows(store.current(spark).read(spark, "current_lines"), "order_item_id", "source_file", "sales")
+
+    got = loading.withdraw_mismatched_files(spark, folder, target)
+    assert _rows(got) == [(1, "b.csv", "a.csv", 30.0, 20.0), (3, "b.csv", None, 40.0, None)]
+    assert stored() == [(1, "a.csv", 20.0), (2, "a.csv", 20.0), (4, "c.csv", 20.0)]
+    assert _rows(loading.withdraw_mismatched_files(spark, folder, target)) == []
+    assert stored() == [(1, "a.csv", 20.0), (2, "a.csv", 20.0), (4, "c.csv", 20.0)]
+
+
+def test_redaction_spares_active_customers_and_their_addresses(spark, make_feed):
+    # Persons and addresses are made up for the test.
+    home = {"customer_street": "1 Elm", "customer_zipcode": "77", "latitude": "1.6", "longitude": "-2.4"}
+    shared = home | {"customer_street": "2 Oak"}
+    recent = {"order_date_dateorders": "7/1/2020 0:00", "customer_id": "6", "customer_fname": "Bo"}
+    folder = make_feed(
+        home, shared | {"order_item_id": "2"}, shared | recent | {"order_item_id": "3"},
+        home | {"order_item_id": "4", "customer_id": None, "customer_fname": "Cy"},
+        home | {"order_item_id": "5", "customer_id": "6", "customer_fname": "Bob", "customer_street": "3 Ash"},
+    )
+    sink = warehouse.TableSink(path=scratch_path(spark, "redaction"))
+    star.refresh_star_schema(spark, folder, sink)
+    others = ("date_dim", "product_dim", "department_dim", "shipping_destination_dim", "delivery_dim", "sales_fact", "shipment_fact")
+    before = {t: _rows(sink.read(spark, t)) for t in others}
+
+    def redacted():
+        lines = warehouse_jobs.clean_order_lines(spark, folder).select(*privacy.ACTIVITY_COLUMNS)
+        report = _rows(privacy.redact_inactive_customers(lines, sink), "personal_text", "redacted")
+        return report, _rows(sink.read(spark, "customer_dim")), _rows(sink.read(spark, "warehouse_dim"))
+
+    first = redacted()
+    assert first[0] == [("-1 -1", True), ("-1 -1", True), ("-1", True), ("2 Oak", False), ("3 Ash", False), ("Bo Ruiz", False), ("Bob Ruiz", False)]
+    assert {r[1:6:4] + r[6:] for r in first[2]} == {("-1", "-1", 2.0, -2.0), ("2 Oak", "77", 1.6, -2.4), ("3 Ash", "77", 1.6, -2.4)}
+    assert redacted() == first
+    assert before == {t: _rows(sink.read(spark, t)) for t in others}
+
+
+def test_hotspots_need_a_rise_over_every_broader_segment(spark, make_feed):
+    def lines(number, late, **values):
+        return [{"late_delivery_risk": "1" if i < late else "0", **values} for i in range(number)]
+
+    rows = [
+        *lines(20, 12, shipping_mode="Air", market="Asia"), *lines(20, 2, shipping_mode="Air", market="Europe"),
+        *lines(20, 2, shipping_mode="Sea", market="Asia"), *lines(140, 14, shipping_mode="Sea", market="Europe"),
+        *lines(1, 1, shipping_mode="Rail", market="Europe"),  # late, but under one percent of all lines
+    ]
+    folder = make_feed(*[r | {"order_item_id": str(i)} for i, r in enumerate(rows)])
+    got = _rows(analytics.late_delivery_hotspots(spark, folder), "shipping_mode", "market", "lines", "late_lines", "late_share", "broader_share")
+    everywhere = 31 / 201
+    assert got == [("Air", "Asia", 20, 12, 0.6, 0.35), ("Air", None, 40, 14, 0.35, everywhere), (None, "Asia", 40, 14, 0.35, everywhere)]
+    assert _rows(analytics.late_delivery_hotspots(spark, make_feed())) == []
