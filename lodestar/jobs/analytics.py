@@ -12,6 +12,7 @@ from lodestar.plans import hotspots as H
 from lodestar.plans import models as M
 from lodestar.plans import places as P
 from lodestar.plans import planning as PL
+from lodestar.plans import recommendations as R
 from lodestar.plans import sampling as S
 from lodestar.session import materialize, scratch_path
 
@@ -97,3 +98,7 @@ def nearby_warehouse_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_delivery_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return H.late_delivery_hotspots(_current(spark, folder, *H.ATTRIBUTES, "is_late"))
+
+
+def customer_product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return R.recommend_products(_current(spark, folder, *R.LINE_COLUMNS))
