@@ -1,5 +1,7 @@
 import datetime as dt
+import re
 
+from lodestar.jobs import common
 from lodestar.operators.cleaning import (
     drop_duplicate_rows,
     fill_missing_strings,
@@ -7,6 +9,8 @@ from lodestar.operators.cleaning import (
     reconcile_day_count,
     replace_values,
 )
+from lodestar.plans.order_lines import normalize_order_fields
+from lodestar.sources.tables import read_table
 
 
 def test_country_replacement_is_exact_and_column_specific(spark):
@@ -45,3 +49,11 @@ def test_timestamp_sentinel(spark):
     df = spark.createDataFrame([(None,), (dt.datetime(2020, 1, 1),)], "t timestamp")
     got = [r.t for r in fill_missing_timestamps(df).collect()]
     assert got == [dt.datetime(1900, 1, 1), dt.datetime(2020, 1, 1)]
+
+
+def test_all_fields_are_read_by_methods_that_the_jvm_compiles(spark, data_dir, capsys):
+    """The JVM leaves methods of over 8000 bytes uncompiled, which made wide feeds slow."""
+    folder = f"{data_dir}/sf0.001"
+    normalize_order_fields(read_table(spark, folder, "order_feed"), common.fields(spark, folder)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

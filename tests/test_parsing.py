@@ -57,3 +57,13 @@ def test_timestamp_rule(spark):
 
 def test_zipcodes(spark):
     assert _one(spark, ["00725", "725.0", "K1A 0B1", None], zipcode_text) == ["725", "725", None, None]
+
+
+def test_quick_number_rules_equal_the_general_ones(spark):
+    """The texts are made up: each is near the border between the quick and the general reading."""
+    texts = ["7", "-7", "-0", "+7", "007", "7.", ".7", "\t7", "7\n", "7d", "0x7", "1e2", "2147483647", "2147483648",
+             "-2147483648", "-0.0", "12.34567", "12.345675", "999999999.99999", "1234567890.12345", "-0.000001", "1,5", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    for rule in (parse_int, parse_double):
+        rows = df.select(rule("v").cast("string"), rule(F.col("v")).cast("string")).collect()
+        assert [r[0] for r in rows] == [r[1] for r in rows]
