@@ -226,24 +226,22 @@ def clean_lines(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def stream_file_line_counts(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running count of landed lines per source file (stateful aggregate, checkpointed)."""
-    counts = stream.groupBy("source_file").agg(F.count(F.lit(1)).alias("landed_rows"))
+    """Landed lines per source file, counted batch by batch.
+
+    Each batch stores its own counts, which add up to the running ones.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, target, batch_id)
+        _write_batch(batch.groupBy("source_file").agg(F.count("*").alias("landed_rows")), target, batch_id)
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
+    writer = stream.select("source_file").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
 def file_line_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The latest running count per source file written by ``stream_file_line_counts``."""
+    """The running count per source file from the counts that ``stream_file_line_counts`` stored."""
     log = _read_batches(spark, target)
     if log is None:
         return spark.createDataFrame([], "source_file string, landed_rows bigint")
-    return log.groupBy("source_file").agg(F.max_by("landed_rows", BATCH).alias("landed_rows"))
+    return log.groupBy("source_file").agg(F.sum("landed_rows").alias("landed_rows"))

@@ -1,6 +1,7 @@
 """Streamed tables: hand-worked changes, a restart between two landings, and an empty feed."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +79,18 @@ def test_an_empty_feed_gives_empty_tables(spark, tables):
     for table in (current.clean_lines, current.current_lines, current.hourly_sales_by_market, current.late_deliveries_by_day):
         got = table(_stream(spark, feed, root), fields, scratch_path(spark, "empty"))
         assert got.count() == 0 and got.columns
+
+
+def _keeps_state_files(folder):
+    """Whether Spark keeps a small state file for every partition and batch."""
+    return os.path.exists(f"{folder.removeprefix('file:')}/checkpoint/state")
+
+
+def test_file_counts_add_up_from_the_stored_batches(spark, tables):
+    feed, _ = tables
+    root, folder = scratch_path(spark, "landed"), scratch_path(spark, "counts")
+    _land(spark, feed, root, "a", FIRST)
+    _land(spark, feed, root, "b", SECOND)
+    found = current.file_line_counts(_stream(spark, feed, root), folder)
+    assert sorted(map(tuple, found.collect())) == [("a", 2), ("b", 3)]
+    assert not _keeps_state_files(folder)
