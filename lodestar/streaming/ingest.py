@@ -37,6 +37,7 @@ from lodestar.session import discard, materialize
 BATCH = "batch_id"
 BLOCK = "line_block"
 KEY = "order_item_id"
+DIGEST = "row_digest"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *split_by: str) -> None:
@@ -82,18 +83,21 @@ def stream_clean_order_lines(
 ) -> StreamingQuery:
     """Ingest raw rows into the clean-lines table, de-duplicating across micro-batches.
 
-    Normalized rows equal in all columns are dropped by Spark's stateful de-duplication
-    (state checkpointed with the query, 16 bytes a row), so a copy arriving in a later batch
-    is not added again; each batch is then finished (sentinels, imputation, profit fill) and
-    written to its own partition.
+    Every stored line keeps the digest of its normalized row (16 bytes).  A batch drops its own
+    copies and the rows whose digest an earlier batch stored, so a copy arriving in a later batch
+    is not added again; the rest is finished (sentinels, imputation, profit fill) and written to
+    the batch's own partition.  The table itself is the state: no part of it is held in memory.
     """
     normalized = normalize_order_fields(stream, fields)
-    deduped = normalized.withColumn("digest", row_digest(normalized)).dropDuplicates(["digest"]).drop("digest")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(finish_clean_lines(batch), target, batch_id)
+        fresh = batch.dropDuplicates([DIGEST])
+        log = _read_batches(batch.sparkSession, target)
+        if log is not None:
+            fresh = fresh.join(log.where(F.col(BATCH) < batch_id).select(DIGEST), DIGEST, "left_anti")
+        _write_batch(finish_clean_lines(fresh), target, batch_id)
 
-    writer = deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = normalized.withColumn(DIGEST, row_digest(normalized)).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 

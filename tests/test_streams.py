@@ -94,3 +94,12 @@ def test_file_counts_add_up_from_the_stored_batches(spark, tables):
     found = current.file_line_counts(_stream(spark, feed, root), folder)
     assert sorted(map(tuple, found.collect())) == [("a", 2), ("b", 3)]
     assert not _keeps_state_files(folder)
+
+
+def test_copies_are_known_from_the_stored_lines(spark, tables):
+    feed, fields = tables
+    root, folder = scratch_path(spark, "landed"), scratch_path(spark, "clean")
+    _land(spark, feed, root, "a", FIRST)
+    _land(spark, feed, root, "b", FIRST)
+    assert current.clean_lines(_stream(spark, feed, root), fields, folder).count() == 2
+    assert not _keeps_state_files(folder)
