@@ -38,6 +38,7 @@ BATCH = "batch_id"
 BLOCK = "line_block"
 KEY = "order_item_id"
 DIGEST = "row_digest"
+_BEATEN = "__beaten"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *split_by: str) -> None:
@@ -113,9 +114,10 @@ class LineStore:
         self.spark = spark
         self.path = path
         self.block_size = block_size
+        self._read_by_last_batch: list[DataFrame] = []
 
-    def latest(self, before: int | None = None, blocks: Sequence[int] | None = None) -> DataFrame | None:
-        """Latest stored version per line, over batches before ``before`` and the given blocks."""
+    def _log(self, before: int | None = None, blocks: Sequence[int] | None = None) -> DataFrame | None:
+        """Stored versions of batches before ``before`` in the given blocks."""
         log = _read_batches(self.spark, self.path)
         if log is None:
             return None
@@ -123,7 +125,12 @@ class LineStore:
             log = log.where(F.col(BATCH) < before)
         if blocks is not None:
             log = log.where(F.col(BLOCK).isin(list(blocks)))
-        return latest_versions(log.drop(BATCH, BLOCK), KEY, VERSION_COLUMNS)
+        return log.drop(BATCH, BLOCK)
+
+    def latest(self, before: int | None = None, blocks: Sequence[int] | None = None) -> DataFrame | None:
+        """Latest stored version per line, over batches before ``before`` and the given blocks."""
+        log = self._log(before, blocks)
+        return None if log is None else latest_versions(log, KEY, VERSION_COLUMNS)
 
     def apply(self, versioned_batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         """Store the batch's versions that beat earlier batches; return (winners, replaced).
@@ -131,33 +138,47 @@ class LineStore:
         ``replaced`` holds the earlier stored versions of the winners' lines, so callers
         can retract their contributions.
         """
+        for spent in self._read_by_last_batch:
+            discard(spent)
         picks = materialize(
             latest_versions(versioned_batch, KEY, VERSION_COLUMNS).withColumn(
                 BLOCK, F.floor(F.col(KEY) / self.block_size).cast("int")
             )
         )
         blocks = [r[0] for r in picks.select(BLOCK).distinct().collect()]
-        prior = self.latest(before=batch_id, blocks=blocks)
-        winners, replaced = picks, None
-        if prior is not None:
-            others = [c for c in picks.columns if c not in (KEY, BLOCK, *VERSION_COLUMNS)]
-            version = F.expr(f"struct({', '.join(sql_name(c) for c in [*VERSION_COLUMNS, *others])})")
-            touched = prior.join(picks.select(KEY), KEY, "left_semi")
-            winners = (
-                picks.withColumn("__new", version)
-                .join(touched.select(KEY, version.alias("__stored")), KEY, "left")
-                .where(F.col("__stored").isNull() | (F.col("__new") > F.col("__stored")))
-                .select(*picks.columns)
-            )
+        rivals = self._rivals(picks, batch_id, blocks)
+        winners = picks
+        if rivals is not None:
+            winners = picks.join(rivals.where(~F.col(_BEATEN)).select(KEY), KEY, "left_anti").select(*picks.columns)
         _write_batch(winners, self.path, batch_id, BLOCK)
         discard(picks)
+        self._read_by_last_batch = [] if rivals is None else [rivals]
         log = _read_batches(self.spark, self.path)
         if log is None:  # no line has arrived yet
             return winners.limit(0).drop(BLOCK), None
         stored = log.where((F.col(BATCH) == batch_id) & F.col(BLOCK).isin(blocks)).drop(BATCH, BLOCK)
-        if prior is not None:
-            replaced = prior.join(stored.select(KEY), KEY, "left_semi")
-        return stored, replaced
+        return stored, None if rivals is None else rivals.where(_BEATEN).drop(_BEATEN)
+
+    def _rivals(self, picks: DataFrame, batch_id: int, blocks: Sequence[int]) -> DataFrame | None:
+        """The latest stored versions of the picks' lines, and whether the picks beat them; None if there are none.
+
+        Most lines are new.  Their ids are compared first, so that only versions of re-sent lines are
+        read whole.
+        """
+        log = self._log(batch_id, blocks)
+        if log is None:
+            return None
+        known = materialize(log.select(KEY).join(picks.select(KEY), KEY, "left_semi").distinct())
+        if known.isEmpty():
+            discard(known)
+            return None
+        prior = latest_versions(log.join(known, KEY, "left_semi"), KEY, VERSION_COLUMNS)
+        others = [c for c in prior.columns if c not in (KEY, *VERSION_COLUMNS)]
+        version = F.expr(f"struct({', '.join(sql_name(c) for c in [*VERSION_COLUMNS, *others])})")
+        new = picks.join(known, KEY, "left_semi").select(KEY, version.alias("__new"))
+        rivals = materialize(prior.join(new, KEY).withColumn(_BEATEN, F.col("__new") > version).drop("__new"))
+        discard(known)
+        return rivals
 
     def current(self) -> DataFrame | None:
         latest = self.latest()

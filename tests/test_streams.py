@@ -6,10 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.plans.order_lines import feed_fields
+from lodestar.plans.order_lines import feed_fields, versioned_lines
 from lodestar.session import scratch_path
 from lodestar.sources.tables import read_table
 from lodestar.streaming import current
+from lodestar.streaming.ingest import LineStore
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,18 @@ def test_copies_are_known_from_the_stored_lines(spark, tables):
     _land(spark, feed, root, "b", FIRST)
     assert current.clean_lines(_stream(spark, feed, root), fields, folder).count() == 2
     assert not _keeps_state_files(folder)
+
+
+def test_new_lines_meet_no_stored_versions(spark, tables):
+    feed, fields = tables
+    root = scratch_path(spark, "landed")
+    _land(spark, feed, root, "a", FIRST)
+    _land(spark, feed, root, "b", SECOND)
+    lines = versioned_lines(spark.read.schema(feed.schema).parquet(f"{root}/*/"), fields)
+    store = LineStore(spark, scratch_path(spark, "versions"))
+    store.apply(lines.where("source_file = 'a' AND order_item_id = 1"), 0)
+    stored, replaced = store.apply(lines.where("source_file = 'a' AND order_item_id = 2"), 1)
+    assert stored.count() == 1 and replaced is None
+    stored, replaced = store.apply(lines.where("source_file = 'b'"), 2)
+    assert sorted(r.order_item_id for r in stored.collect()) == [2, 3]
+    assert [(r.order_item_id, r.sales) for r in replaced.collect()] == [(2, 20.5)]
