@@ -136,7 +136,7 @@ class LineStore:
         """Store the batch's versions that beat earlier batches; return (winners, replaced).
 
         ``replaced`` holds the earlier stored versions of the winners' lines, so callers
-        can retract their contributions.
+        can retract their contributions.  Both can be read until the next call.
         """
         for spent in self._read_by_last_batch:
             discard(spent)
