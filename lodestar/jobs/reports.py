@@ -9,8 +9,7 @@ from lodestar.functions.parsing import null_missing_tokens, trim_spaces
 from lodestar.jobs import common
 from lodestar.operators.cleaning import STRING_SENTINEL_SOURCES
 from lodestar.plans import reports as R
-from lodestar.plans.order_lines import VERSION_COLUMNS, normalize_order_fields
-from lodestar.operators.versions import latest_versions
+from lodestar.plans.order_lines import VERSION_COLUMNS, latest_line_versions
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +127,7 @@ def shipping_mode_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """Source order status (trimmed, missing tokens as NULL) of each line's latest version."""
     feed = common.feed(spark, folder)
-    versioned = normalize_order_fields(feed, common.fields(spark, folder), keep=(*VERSION_COLUMNS, "order_status"))
-    latest = latest_versions(versioned, "order_item_id", VERSION_COLUMNS)
+    latest = latest_line_versions(feed, common.fields(spark, folder), keep=(*VERSION_COLUMNS, "order_status"))
     picked = latest.select(
         "market", null_missing_tokens(trim_spaces(F.col("order_status"))).alias("order_status")
     )

@@ -15,7 +15,6 @@ from lodestar.plans.order_lines import (
     feed_line_id,
     finish_clean_lines,
     latest_line_versions,
-    versioned_lines,
 )
 from lodestar.session import discard, materialize
 from lodestar.sources.warehouse import SwitchedWarehouse, publish_tables
@@ -27,7 +26,7 @@ def landed_current_lines(feed: DataFrame, fields: Sequence[FieldSpec]) -> DataFr
     """Current order lines, each with the times and the file of the version that counts."""
     # Landing columns are set aside so that no sentinel replaces a file name or time.
     landed = F.struct(*VERSION_COLUMNS).alias("landed")
-    latest = latest_line_versions(versioned_lines(feed, fields)).select(*CLEAN_COLUMN_NAMES, landed)
+    latest = latest_line_versions(feed, fields).select(*CLEAN_COLUMN_NAMES, landed)
     return finish_clean_lines(latest).select(*CLEAN_COLUMN_NAMES, "landed.*")
 
 
