@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,3 +94,39 @@ def lookup_key(
     right = dim.df.select(key, *[F.col(c).alias(f"__{c}") for c in attrs])
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in attrs]
     return lines.join(right, same, "left").select(*lines.columns, key)
+
+
+def _member_code(attrs: Sequence[str], types: dict[str, str], null_safe: bool) -> Column:
+    """A 64-bit code of a member's attributes, read as the lines' types; NULL where plain equality finds nothing."""
+    values = [F.col(a).cast(types[a]) for a in attrs]
+    missing = [v.isNull() for v in values]
+    if null_safe:
+        return F.xxhash64(*values, *missing)
+    return F.when(~reduce(or_, missing), F.xxhash64(*values))
+
+
+def lookup_keys(
+    lines: DataFrame, dims: Sequence[tuple[KeyedTable, str, Sequence[str]]], keep: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """The columns ``keep`` of ``lines`` and their keys in several dimensions that hold the members of all lines.
+
+    ``dims`` gives each dimension's table, key and attributes.  The result is that of ``lookup_key``, but
+    a line travels with 8 bytes for each dimension instead of all attributes.  Small dimensions come
+    first, so that lines carry little when they are moved to meet the large ones.  Members that share a
+    code are rare beyond measure; a dimension with such members is looked up by its attributes.
+    """
+    types = dict(lines.dtypes)
+    narrow, codes = [], {}
+    for dim, key, attrs in sorted(dims, key=lambda d: d[0].rows):
+        code = f"__{key}_code"
+        members = dim.df.select(_member_code(attrs, types, null_safe).alias(code), key).where(F.col(code).isNotNull())
+        if members.groupBy(code).count().where("count > 1").isEmpty():
+            codes[code] = _member_code(attrs, types, null_safe)
+            narrow.append((members, code))
+        else:
+            lines = lookup_key(lines, dim, key, attrs, null_safe)
+            keep = [*keep, key]
+    out = lines.select(*keep, *[value.alias(code) for code, value in codes.items()])
+    for members, code in narrow:
+        out = out.join(members, code, "left").drop(code)
+    return out

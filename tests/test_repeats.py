@@ -1,9 +1,13 @@
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from lodestar.jobs import reports
+from lodestar.jobs import common, reports
+from lodestar.operators.dimensions import build_dimension, lookup_key, lookup_keys
 from lodestar.operators.repeats import split_by_repeats
+from lodestar.plans.order_lines import build_dimensions, keyed_lines
+from lodestar.session import materialize
 
 
 def _plan(df):
@@ -22,3 +26,23 @@ def test_reports_move_only_their_own_columns_of_lines_that_came_once(spark, data
     single, resent = plan.split("max(struct(")
     assert "AS department_name" in single and "AS customer_segment" not in single
     assert "AS customer_segment" in resent
+
+
+def test_lines_meet_dimensions_without_their_attributes(spark, data_dir):
+    clean = materialize(common.clean(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(keyed_lines(clean, build_dimensions(clean)))
+    met = re.findall(r"Join LeftOuter, \((.*?)\)", plan)
+    assert len(met) == 6 and all("_key_code" in condition for condition in met)
+
+
+def test_keys_by_code_equal_keys_by_attributes(spark):
+    values = [None, "", "x", "y"]
+    rows = [(i, a, b, n) for i, (a, b, n) in enumerate((a, b, n) for a in values for b in values for n in (None, 0.0, 1.5))]
+    lines = spark.createDataFrame(rows, "line int, a string, b string, n double")
+    dims = [(build_dimension(lines, "ab_key", ["a", "b"]), "ab_key", ["a", "b"]), (build_dimension(lines, "bn_key", ["b", "n"]), "bn_key", ["b", "n"])]
+    for null_safe in (False, True):
+        expected = lines
+        for dim, key, attrs in dims:
+            expected = lookup_key(expected, dim, key, attrs, null_safe)
+        found = lookup_keys(lines, dims, ["line"], null_safe).select("line", "ab_key", "bn_key")
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.select("line", "ab_key", "bn_key").collect()))
