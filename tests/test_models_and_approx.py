@@ -94,3 +94,8 @@ def test_repurchase_model_ranks_customers_without_looking_ahead(spark, data_dir,
     for rows in (retrained, loaded):
         assert all(abs(scores[r.customer_id] - r.repurchase_probability) < 1e-9 for r in rows) and len(rows) == len(scores)
     assert customers.train_repurchase_model(past.limit(0)) is None
+
+
+def test_shipping_days_are_learned_from_stored_features(spark, data_dir):
+    predicted = analytics.shipping_days_regressor(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [f for f in predicted.inputFiles() if "order_feed" in f]
