@@ -5,12 +5,12 @@ columns), keeps its progress in a checkpoint folder and writes through ``foreach
 into partitions named by the micro-batch id.  A batch replayed after a failure
 overwrites its own partition, so each row lands exactly once.
 
-``LineStore`` keeps the latest version of every order line as a log: batch ``N``
-stores the versions that beat everything stored by batches before ``N``.  The current
-view is the latest version per line over the whole log, so the outcome does not depend
-on how rows were split into batches, and an older version never replaces a newer one.
-The log is split into blocks of neighbouring line ids, and a batch reads only the blocks
-of its own lines: ids ascend over time, so most of the history stays untouched.
+``LineStore`` keeps the versions of every order line as a log: batch ``N`` adds its own
+lines.  The current view is the latest version per line over the whole log, so the outcome
+does not depend on how rows were split into batches, and an older version never replaces a
+newer one.  The log is split into blocks of neighbouring line ids.  Who follows the changes
+reads only the blocks of a batch's lines: ids ascend over time, so most of the history stays
+untouched.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.functions import sql_name
 from lodestar.operators.cleaning import FieldSpec, row_digest
+from lodestar.operators.repeats import sent_to_all, split_by_repeats
 from lodestar.operators.versions import latest_versions
 from lodestar.plans.order_lines import (
     CLEAN_COLUMN_NAMES,
@@ -38,7 +39,6 @@ BATCH = "batch_id"
 BLOCK = "line_block"
 KEY = "order_item_id"
 DIGEST = "row_digest"
-_BEATEN = "__beaten"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *split_by: str) -> None:
@@ -104,7 +104,7 @@ def stream_clean_order_lines(
 
 
 class LineStore:
-    """Latest version of every order line, stored as a per-batch log under ``path``.
+    """All versions of every order line, stored as a per-batch log under ``path``.
 
     ``block_size`` is the number of line ids per block; ids are ints, so the number of
     blocks has a fixed bound.  A store keeps the block size it was made with.
@@ -116,69 +116,58 @@ class LineStore:
         self.block_size = block_size
         self._read_by_last_batch: list[DataFrame] = []
 
-    def _log(self, before: int | None = None, blocks: Sequence[int] | None = None) -> DataFrame | None:
-        """Stored versions of batches before ``before`` in the given blocks."""
-        log = _read_batches(self.spark, self.path)
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col(BATCH) < before)
-        if blocks is not None:
-            log = log.where(F.col(BLOCK).isin(list(blocks)))
-        return log.drop(BATCH, BLOCK)
-
-    def latest(self, before: int | None = None, blocks: Sequence[int] | None = None) -> DataFrame | None:
-        """Latest stored version per line, over batches before ``before`` and the given blocks."""
-        log = self._log(before, blocks)
-        return None if log is None else latest_versions(log, KEY, VERSION_COLUMNS)
+    def append(self, versioned_batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's lines as they are; rows without a line id are no lines."""
+        block = F.floor(F.col(KEY) / self.block_size).cast("int")
+        _write_batch(versioned_batch.where(F.col(KEY).isNotNull()).withColumn(BLOCK, block), self.path, batch_id, BLOCK)
 
     def apply(self, versioned_batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-        """Store the batch's versions that beat earlier batches; return (winners, replaced).
+        """Store the batch and tell what it changes: (winners, replaced).
+
+        ``winners`` are the batch's versions that beat all earlier batches.  ``replaced`` holds the
+        versions that were the latest of the winners' lines before, so callers can retract their
+        contributions; None if the batch re-sends no line.  Both can be read until the next call.
 
-        ``replaced`` holds the earlier stored versions of the winners' lines, so callers
-        can retract their contributions.  Both can be read until the next call.
+        Most lines are new.  Only ids are compared for them; versions of re-sent lines are read whole.
         """
         for spent in self._read_by_last_batch:
             discard(spent)
-        picks = materialize(
-            latest_versions(versioned_batch, KEY, VERSION_COLUMNS).withColumn(
-                BLOCK, F.floor(F.col(KEY) / self.block_size).cast("int")
-            )
-        )
-        blocks = [r[0] for r in picks.select(BLOCK).distinct().collect()]
-        rivals = self._rivals(picks, batch_id, blocks)
-        winners = picks
-        if rivals is not None:
-            winners = picks.join(rivals.where(~F.col(_BEATEN)).select(KEY), KEY, "left_anti").select(*picks.columns)
-        _write_batch(winners, self.path, batch_id, BLOCK)
-        discard(picks)
-        self._read_by_last_batch = [] if rivals is None else [rivals]
+        self._read_by_last_batch = []
+        self.append(versioned_batch, batch_id)
         log = _read_batches(self.spark, self.path)
         if log is None:  # no line has arrived yet
-            return winners.limit(0).drop(BLOCK), None
-        stored = log.where((F.col(BATCH) == batch_id) & F.col(BLOCK).isin(blocks)).drop(BATCH, BLOCK)
-        return stored, None if rivals is None else rivals.where(_BEATEN).drop(_BEATEN)
-
-    def _rivals(self, picks: DataFrame, batch_id: int, blocks: Sequence[int]) -> DataFrame | None:
-        """The latest stored versions of the picks' lines, and whether the picks beat them; None if there are none.
-
-        Most lines are new.  Their ids are compared first, so that only versions of re-sent lines are
-        read whole.
-        """
-        log = self._log(batch_id, blocks)
+            return versioned_batch.limit(0), None
+        own = F.col(BATCH) == batch_id
+        blocks = [r[0] for r in log.where(own).select(BLOCK).distinct().collect()]
+        log = log.where((F.col(BATCH) <= batch_id) & F.col(BLOCK).isin(blocks))
+        ids = log.groupBy(KEY).agg(F.count("*").alias("n"), F.max(BATCH).alias("last"))
+        resent = materialize(ids.where((F.col("n") > 1) & (F.col("last") == batch_id)).select(KEY))
+        self._read_by_last_batch.append(resent)
+        if resent.isEmpty():
+            return log.where(own).drop(BATCH, BLOCK), None
+
+        sent = sent_to_all(resent)
+        rivals = log.join(sent, KEY, "left_semi")
+        columns = versioned_batch.columns
+        version = [*VERSION_COLUMNS, *[c for c in columns if c not in (KEY, *VERSION_COLUMNS)]]
+
+        def latest(rows: DataFrame, name: str) -> DataFrame:
+            picked = latest_versions(rows.select(*columns), KEY, VERSION_COLUMNS)
+            return picked.select(KEY, F.expr(f"struct({', '.join(map(sql_name, version))})").alias(name))
+
+        pairs = latest(rivals.where(own), "new").join(latest(rivals.where(~own), "old"), KEY, "left")
+        pairs = materialize(pairs.where("old IS NULL OR new > old"))
+        self._read_by_last_batch.append(pairs)
+        new, old = (pairs.where(f"{v} IS NOT NULL").select(KEY, f"{v}.*").select(*columns) for v in ("new", "old"))
+        return log.where(own).join(sent, KEY, "left_anti").select(*columns).unionByName(new), old
+
+    def latest(self) -> DataFrame | None:
+        """The latest stored version of every line; None before the first line."""
+        log = _read_batches(self.spark, self.path)
         if log is None:
             return None
-        known = materialize(log.select(KEY).join(picks.select(KEY), KEY, "left_semi").distinct())
-        if known.isEmpty():
-            discard(known)
-            return None
-        prior = latest_versions(log.join(known, KEY, "left_semi"), KEY, VERSION_COLUMNS)
-        others = [c for c in prior.columns if c not in (KEY, *VERSION_COLUMNS)]
-        version = F.expr(f"struct({', '.join(sql_name(c) for c in [*VERSION_COLUMNS, *others])})")
-        new = picks.join(known, KEY, "left_semi").select(KEY, version.alias("__new"))
-        rivals = materialize(prior.join(new, KEY).withColumn(_BEATEN, F.col("__new") > version).drop("__new"))
-        discard(known)
-        return rivals
+        single, resent = split_by_repeats(log.drop(BATCH, BLOCK), F.col(KEY))
+        return single.unionByName(latest_versions(resent, KEY, VERSION_COLUMNS))
 
     def current(self) -> DataFrame | None:
         latest = self.latest()
@@ -200,8 +189,10 @@ def stream_upsert_lines(
     versioned = normalize_order_fields(stream, fields, keep=VERSION_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        winners, replaced = store.apply(batch, batch_id)
-        if on_batch is not None:
+        if on_batch is None:
+            store.append(batch, batch_id)
+        else:
+            winners, replaced = store.apply(batch, batch_id)
             on_batch(
                 finish_current_lines(winners),
                 None if replaced is None else finish_current_lines(replaced),

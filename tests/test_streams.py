@@ -6,10 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.operators.versions import latest_versions
 from lodestar.plans.order_lines import feed_fields, versioned_lines
 from lodestar.session import scratch_path
 from lodestar.sources.tables import read_table
-from lodestar.streaming import current
+from lodestar.streaming import current, ingest
 from lodestar.streaming.ingest import LineStore
 
 
@@ -119,3 +120,22 @@ def test_new_lines_meet_no_stored_versions(spark, tables):
     stored, replaced = store.apply(lines.where("source_file = 'b'"), 2)
     assert sorted(r.order_item_id for r in stored.collect()) == [2, 3]
     assert [(r.order_item_id, r.sales) for r in replaced.collect()] == [(2, 20.5)]
+
+
+def test_only_resent_lines_are_compared_whole(spark, tables, monkeypatch):
+    feed, fields = tables
+    root = scratch_path(spark, "landed")
+    _land(spark, feed, root, "a", FIRST)
+    _land(spark, feed, root, "b", SECOND)
+    compared = set()
+
+    def noted(df, key, versions):
+        compared.update(r[0] for r in df.select(key).collect())
+        return latest_versions(df, key, versions)
+
+    monkeypatch.setattr(ingest, "latest_versions", noted)
+    lines = current.current_lines(_stream(spark, feed, root), fields, scratch_path(spark, "current"))
+    assert sorted((r.order_item_id, r.sales) for r in lines.collect()) == [(1, 10.0), (2, 30.25), (3, 1.5)]
+    days = current.late_deliveries_by_day(_stream(spark, feed, root), fields, scratch_path(spark, "daily"))
+    assert [tuple(r) for r in days.collect()] == [(dt.date(2018, 1, 5), "First Class", 3, 1)]
+    assert compared == {1, 2}
