@@ -4,6 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from lodestar.jobs import common, reports
+from lodestar.operators import dimensions
 from lodestar.operators.dimensions import build_dimension, lookup_key, lookup_keys
 from lodestar.operators.repeats import split_by_repeats
 from lodestar.plans.order_lines import build_dimensions, keyed_lines
@@ -46,3 +47,13 @@ def test_keys_by_code_equal_keys_by_attributes(spark):
             expected = lookup_key(expected, dim, key, attrs, null_safe)
         found = lookup_keys(lines, dims, ["line"], null_safe).select("line", "ab_key", "bn_key")
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.select("line", "ab_key", "bn_key").collect()))
+
+
+def test_lines_are_moved_only_for_dimensions_with_very_many_members(spark, monkeypatch):
+    lines = spark.createDataFrame([(i, i % 5, i % 3) for i in range(30)], "line int, a int, b int")
+    dims = [(build_dimension(lines, f"{c}_key", [c]), f"{c}_key", [c]) for c in "ab"]
+    for most, stay in ((5, 2), (4, 1), (2, 0)):
+        monkeypatch.setattr(dimensions, "MOST_SENT_MEMBERS", most)
+        found = lookup_keys(lines, dims, ["line"])
+        assert len(re.findall(r"Join LeftOuter, .*rightHint=\(strategy=broadcast\)", _plan(found))) == stay
+        assert sorted(map(tuple, found.select("line", "a_key", "b_key").collect())) == [(i, i % 5 + 1, i % 3 + 1) for i in range(30)]
